@@ -14,8 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termlog.functions.keys import decode_row_key
-
 CELL_COLUMNS = ["rowkey", "family", "qualifier", "cell_ts", "value"]
 
 # Family and qualifiers the archive reads: one per log type, format json, version 1.
@@ -85,7 +83,9 @@ def salted_prefix_scan(
     window is compared numerically. Key ranges on the raw key are pushed to
     the scan when both bounds have 13 digits (where byte order equals time
     order); otherwise only the '{salt}-{prefix}-' ranges are pushed. The exact
-    test runs on the decoded key in every case. None bounds are open.
+    test on the key's leading pieces runs in every case. None bounds are open.
+    Keys that match here may still fail full decoding (a hyphenated host,
+    say); the archive rejects those later instead of missing them.
     """
     plist = parse_prefixes(prefixes)
     ranges = []
@@ -106,23 +106,33 @@ def salted_prefix_scan(
                     (F.col("rowkey") >= F.lit(f"{head}0")) & (F.col("rowkey") < F.lit(f"{head}1"))
                 )
             else:
-                # every key with this head sorts between head and head + U+FFFF-ish
-                lo, hi = head, head[:-1] + "."  # '.' is the byte after '-'
+                # every key starting with head sorts in [head, head with '-' -> '.')
+                lo, hi = head, head[:-1] + "."
             ranges.append((F.col("rowkey") >= F.lit(lo)) & (F.col("rowkey") < F.lit(hi)))
     pruned = cells.where(_balanced_or(ranges))
 
-    k = decode_row_key(F.col("rowkey"))
-    exact = (
-        k["valid"]
-        & F.get(F.split(F.col("rowkey"), "-", -1), 0).rlike(r"^[0-9]\z")
-        & k["salt"].isin(list(salts))
-        & F.concat_ws("-", k["pool"], k["source"]).isin(plist)
-    )
+    return pruned.where(prefix_window_match(plist, start_ms, end_ms, salts))
+
+
+def _quote(text: str) -> str:
+    """Literal text inside a Java regex."""
+    return "\\Q" + text.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+
+
+def prefix_window_match(plist: list[str], start_ms, end_ms, salts=READ_SALTS):
+    """True when the key starts with '{salt}-{prefix}-{t}-', salt one digit in
+    `salts`, prefix listed (exact), t all digits and numerically in the window."""
+    alternation = "|".join(_quote(p) for p in plist)
+    pattern = r"^([0-9])-(?:" + alternation + r")-([0-9]+)-"
+    rk = F.col("rowkey")
+    cond = rk.rlike(pattern)
+    cond = cond & F.regexp_extract(rk, pattern, 1).cast("int").isin(list(salts))
+    t = F.regexp_extract(rk, pattern, 2).try_cast("decimal(38,0)")
     if start_ms is not None:
-        exact = exact & (k["key_ms"] >= F.lit(int(start_ms)))
+        cond = cond & (t >= F.lit(int(start_ms)))
     if end_ms is not None:
-        exact = exact & (k["key_ms"] < F.lit(int(end_ms)))
-    return pruned.where(exact)
+        cond = cond & (t < F.lit(int(end_ms)))
+    return F.coalesce(cond, F.lit(False))
 
 
 def cell_time_range(cells: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
