@@ -1,0 +1,98 @@
+"""Frequent items in bounded memory: mergeable Misra-Gries summaries.
+
+Each task folds its Arrow batches into a summary of at most k counters per
+group (exact counts of a batch are merged in, then every counter is lowered by
+the (k+1)-th largest and non-positive ones are dropped). Spark then adds the
+task summaries per (group, item) and applies the same prune once more. Every
+estimate is an underestimate by at most N/(k+1), where N is the group's row
+count (Agarwal et al., "Mergeable Summaries", PODS 2012). Memory per task is
+O(k + batch size) per group; the merged summary holds at most k x tasks rows
+per group.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from termlog.session import cut_lineage
+
+
+def _prune(counts, k: int):
+    """Misra-Gries reduction of a pandas Series of counts to at most k entries."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def frequent_items(df: DataFrame, groups: list[str], item: str, k: int) -> DataFrame:
+    """(groups..., item, estimate, group_rows) for at most k items per group.
+
+    Null items are ignored. `group_rows` is the exact number of non-null items
+    of the group, so callers can turn fractions of N into thresholds.
+    """
+    import pandas as pd
+
+    fields = [df.schema[g] for g in groups]
+    item_field = df.schema[item]
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType, True) for f in fields]
+        + [
+            T.StructField(item, item_field.dataType, True),
+            T.StructField("estimate", T.LongType(), False),
+            T.StructField("is_total", T.BooleanType(), False),
+        ]
+    )
+
+    def summarize(batches):
+        state: dict = {}
+        totals: dict = {}
+        for pdf in batches:
+            pdf = pdf[pdf[item].notna()]
+            if pdf.empty:
+                continue
+            counts = pdf.groupby(groups + [item], dropna=False, sort=False).size()
+            if groups:
+                by_group = counts.groupby(level=list(range(len(groups))), dropna=False, sort=False)
+                parts = ((g if isinstance(g, tuple) else (g,), s.droplevel(list(range(len(groups))))) for g, s in by_group)
+            else:
+                parts = [((), counts)]
+            for g, s in parts:
+                totals[g] = totals.get(g, 0) + int(s.sum())
+                cur = state.get(g)
+                merged = s if cur is None else cur.add(s, fill_value=0)
+                state[g] = _prune(merged, k)
+        rows = []
+        for g, s in state.items():
+            for it, c in s.items():
+                rows.append((*g, it, int(c), False))
+        for g, n in totals.items():
+            rows.append((*g, None, int(n), True))
+        if rows:
+            yield pd.DataFrame(rows, columns=[*groups, item, "estimate", "is_total"])
+
+    partial = df.select(*groups, item).mapInPandas(summarize, schema)
+    merged = partial.groupBy(*groups, item, "is_total").agg(F.sum("estimate").alias("estimate"))
+    if not groups:
+        merged = cut_lineage(merged)
+    items = merged.where(~F.col("is_total")).drop("is_total")
+    if not groups:
+        # Global summary: the (k+1)-th largest estimate comes from a distributed
+        # top-(k+1); only those k+1 rows and the row total reach the driver.
+        top = items.orderBy(F.desc("estimate")).limit(k + 1).collect()
+        cut = top[k]["estimate"] if len(top) > k else 0
+        total = merged.where("is_total").agg(F.sum("estimate")).first()[0] or 0
+        out = items.withColumn("estimate", F.col("estimate") - F.lit(cut)).where(F.col("estimate") > 0)
+        return out.select(item, "estimate", F.lit(int(total)).cast("bigint").alias("group_rows"))
+    totals = merged.where("is_total").select(*groups, F.col("estimate").alias("group_rows"))
+    w = Window.partitionBy(*groups).orderBy(F.desc("estimate"))
+    ranked = items.withColumn("_rank", F.row_number().over(w))
+    cut = ranked.where(F.col("_rank") == k + 1).select(*groups, F.col("estimate").alias("_cut"))
+    pruned = ranked.join(cut, groups, "left").withColumn(
+        "estimate", F.col("estimate") - F.coalesce("_cut", F.lit(0))
+    )
+    pruned = pruned.where(F.col("estimate") > 0)
+    return pruned.join(totals, groups).select(*groups, item, "estimate", "group_rows")

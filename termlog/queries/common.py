@@ -3,46 +3,14 @@
 from __future__ import annotations
 
 import os
-import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from termlog.session import checkpoint_root, ensure_checkpoint_dir, scratch_dir
+
+__all__ = ["table", "checkpoint_root", "ensure_checkpoint_dir", "scratch_dir"]
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A table stored as `{tables_dir}/{name}.parquet`."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`.
-
-    On a cluster it must be set (a folder every executor can reach). Only a
-    local-mode session without it gets a fresh local folder, which is then also
-    registered as the session's checkpoint folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-    root = tempfile.mkdtemp(prefix="termlog-checkpoints-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make `DataFrame.checkpoint()` write under the shared checkpoint folder."""
-    root = checkpoint_root(spark)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
-
-
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's files."""
-    root = checkpoint_root(spark)
-    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
