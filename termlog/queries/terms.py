@@ -188,3 +188,82 @@ SELECT source_path, type, sum(rows_) AS records, sum(rows_) - sum(distinct_terms
        count(*) FILTER (WHERE idnum IS NULL OR idnum < 1) AS bad_ids
 FROM per_id GROUP BY source_path, type
 """
+
+
+def search_bulk_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bulk-load action and source lines of every dictionary document."""
+    from termlog.operators.index import bulk_lines
+
+    return bulk_lines(term_dictionary(spark, tables_dir))
+
+
+def term_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Autocomplete: the k largest clusters for each typed prefix of 1-3 characters."""
+    from termlog.operators.http import top_k_per_group
+
+    s = T.cluster_summary(counts(spark, tables_dir)).where(F.col("normalized") != "")
+    prefixes = s.select(
+        "type", "normalized", "preferred", "records",
+        F.explode(
+            F.filter(
+                F.array(*[F.substring("normalized", 1, n) for n in (1, 2, 3)]),
+                lambda p: F.length(p) > 0,
+            )
+        ).alias("prefix"),
+    ).dropDuplicates(["type", "normalized", "prefix"])
+    top = top_k_per_group(prefixes, ["type", "prefix"], [F.desc("records"), F.asc("normalized")], k)
+    return top.select("type", "prefix", "rank", "normalized", "preferred", "records")
+
+
+TERM_SUGGESTIONS_SQL = f"""
+WITH {TAGGED}, {COUNTS}, {PREFERRED},
+clusters AS (
+  SELECT type, normalized, max(CASE WHEN rn = 1 THEN term END) AS preferred, sum(records) AS records
+  FROM ranked WHERE normalized <> '' GROUP BY type, normalized
+),
+pfx AS (
+  SELECT DISTINCT type, normalized, preferred, records, substr(normalized, 1, n) AS prefix
+  FROM clusters, (VALUES (1), (2), (3)) v(n)
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY type, prefix ORDER BY records DESC, normalized ASC) AS rank
+  FROM pfx
+)
+SELECT type, prefix, CAST(rank AS INTEGER) AS rank, normalized, preferred, records FROM r WHERE rank <= 5
+"""
+
+
+def typo_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster pairs of one type whose normalized values differ by one edit."""
+    from termlog.operators.typos import typo_pairs as pairs
+
+    return pairs(T.cluster_summary(counts(spark, tables_dir)))
+
+
+def typo_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters chained by single edits, with a canonical member per component."""
+    from termlog.operators.typos import typo_components as components
+
+    return components(T.cluster_summary(counts(spark, tables_dir)))
+
+
+def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 20, counters: int = 999) -> DataFrame:
+    """About the twenty most frequent clusters per type, in bounded memory."""
+    from termlog.operators.http import top_k_per_group
+    from termlog.operators.sketches import frequent_items
+
+    rows = tagged(spark, tables_dir).where(F.col("term").isNotNull()).select(
+        "type", normalize_term("term").alias("normalized")
+    )
+    fi = frequent_items(rows, ["type"], "normalized", counters)
+    top = top_k_per_group(fi, ["type"], [F.desc("estimate"), F.asc("normalized")], k)
+    return top.select("type", "normalized", F.col("estimate").alias("records"))
+
+
+def approx_distinct_spellings(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct spellings and clusters per type."""
+    rows = tagged(spark, tables_dir).where(F.col("term").isNotNull())
+    return rows.groupBy("type").agg(
+        F.approx_count_distinct("term", rsd).alias("spellings"),
+        F.approx_count_distinct(normalize_term("term"), rsd).alias("clusters"),
+    )
