@@ -68,13 +68,16 @@ def classify_events(events: DataFrame, log_types=ARCHIVED_TYPES) -> DataFrame:
     'malformed' (first that applies), null for events that are archived.
     """
     d = decode_events(events)
-    # One struct column per routed type, each parsed only for events of its type.
-    cols = {}
-    for lt in log_types:
-        cols[f"j_{lt.name}"] = F.when(
+    # One struct column per routed type, each parsed only for events of its
+    # type. They are produced by a generator so that the reason and the
+    # downstream projections share one parse instead of repeating it.
+    parsed = [
+        F.when(
             F.col("k.valid") & F.col("q.valid") & (F.col("q.type") == lt.name), lt.parse("payload")
-        )
-    d = d.withColumns(cols)
+        ).alias(f"j_{lt.name}")
+        for lt in log_types
+    ]
+    d = d.select("*", F.inline(F.array(F.struct(*parsed))))
     routed = F.col("q.type").isin([lt.name for lt in log_types])
     wellformed = None
     for lt in log_types:

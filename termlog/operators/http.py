@@ -107,21 +107,19 @@ def session_requests(http: DataFrame) -> DataFrame:
 
 
 def visits(http: DataFrame) -> DataFrame:
-    """One row per visit: jsessionid, start_ms, end_ms, requests, distinct paths."""
+    """One row per visit: jsessionid, start_ms, end_ms, requests, distinct paths.
+
+    One aggregation chain: per (visit, path) first, which also spreads a hot
+    visit over its paths, then per visit.
+    """
     r = session_requests(http)
-    per_visit = r.groupBy("jsessionid", "start_ms").agg(
-        F.max("h_timestamp").alias("end_ms"), F.count(F.lit(1)).alias("requests")
-    )
-    paths = (
-        r.where(F.col("path").isNotNull())
-        .groupBy("jsessionid", "start_ms", "path")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("jsessionid", "start_ms")
-        .agg(F.count(F.lit(1)).alias("paths"))
+    per_path = r.groupBy("jsessionid", "start_ms", "path").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("h_timestamp").alias("_end")
     )
-    out = per_visit.join(paths, ["jsessionid", "start_ms"], "left")
-    return out.select(
-        "jsessionid", "start_ms", "end_ms", "requests", F.coalesce("paths", F.lit(0)).cast("bigint").alias("paths")
+    return per_path.groupBy("jsessionid", "start_ms").agg(
+        F.max("_end").alias("end_ms"),
+        F.sum("_n").alias("requests"),
+        F.count("path").alias("paths"),
     )
 
 
