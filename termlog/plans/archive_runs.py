@@ -134,3 +134,95 @@ def wanted_events(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: i
         (F.col("key_ms") >= F.col("start_ms")) & (F.col("key_ms") < F.col("end_ms"))
     )
     return j.select("output", "directory", "line")
+
+
+def days_to_rerun(valid_runs: DataFrame) -> DataFrame:
+    """(output, prefix, day) whose requested time is not all inside finished
+    successful windows of that output and prefix.
+
+    Each valid request window is cut into day pieces; a piece is satisfied when
+    one merged interval of finished SUCCEEDED windows contains it.
+    """
+    req = request_windows(valid_runs).where(F.col("end_ms") > F.col("start_ms"))
+    done = merge_intervals(
+        req.where((F.col("status") == "SUCCEEDED") & F.col("finished_at").isNotNull()), ["output", "prefix"]
+    ).select("output", "prefix", F.col("start_ms").alias("ok_start"), F.col("end_ms").alias("ok_end"))
+    first = F.floor(F.col("start_ms") / MS_PER_DAY).cast("bigint")
+    last = F.floor((F.col("end_ms") - 1) / MS_PER_DAY).cast("bigint")
+    pieces = req.select(
+        "output", "prefix", "start_ms", "end_ms", F.explode(F.sequence(first, last)).alias("d")
+    ).select(
+        "output",
+        "prefix",
+        F.col("d").alias("day"),
+        F.greatest("start_ms", F.col("d") * MS_PER_DAY).alias("p_start"),
+        F.least("end_ms", (F.col("d") + 1) * MS_PER_DAY).alias("p_end"),
+    )
+    covered = pieces.join(done, ["output", "prefix"]).where(
+        (F.col("ok_start") <= F.col("p_start")) & (F.col("ok_end") >= F.col("p_end"))
+    ).select("output", "prefix", "day", "p_start", "p_end")
+    open_pieces = pieces.join(covered, ["output", "prefix", "day", "p_start", "p_end"], "left_anti")
+    return open_pieces.select("output", "prefix", "day").distinct()
+
+
+def rerun_archive(
+    spark,
+    archived_rows: DataFrame,
+    valid_runs: DataFrame,
+    target_root,
+    outcome_log: str,
+) -> list[dict]:
+    """Bring archive roots to what their valid requests ask for.
+
+    Only (output, day) folders with requested time lacking a finished
+    successful run are rewritten, and each is written complete: every wanted
+    event of that day and output, whatever request asked for it, once. The
+    folders go under `target_root(output)`, a fresh root the caller names, so
+    partial files of stopped runs are superseded without touching them. Each
+    (output, day) written is recorded in `outcome_log`; days already recorded
+    there are skipped, so running again changes nothing.
+    """
+    from termlog.plans.archive import PARTITION_COLUMNS
+    from termlog.sinks.files import write_bare_partitioned
+
+    todo = days_to_rerun(valid_runs).select("output", "day").distinct()
+    try:
+        done = spark.read.parquet(outcome_log).where(F.col("status") == "SUCCEEDED").select("output", "day")
+        todo = todo.join(done, ["output", "day"], "left_anti")
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+            raise
+    todo = broadcast_if_small(todo, 1_000_000)
+    rows = archived_rows.select("directory", "line", "prefix", "key_ms", *PARTITION_COLUMNS)
+    # as in wanted_events: merged windows per (output, prefix), so each event
+    # meets at most one interval per output
+    merged = merge_intervals(request_windows(valid_runs), ["output", "prefix"])
+    merged = broadcast_if_small(merged, 1_000_000)
+    per_output = (
+        rows.join(merged, "prefix")
+        .where((F.col("key_ms") >= F.col("start_ms")) & (F.col("key_ms") < F.col("end_ms")))
+        .withColumn("day", F.floor(F.col("key_ms") / MS_PER_DAY).cast("bigint"))
+        .join(todo, ["output", "day"], "left_semi")
+    )
+    outcomes = []
+    outputs = [r.output for r in todo.select("output").distinct().collect()]
+    for output in outputs:
+        part = per_output.where(F.col("output") == output)
+        target = target_root(output)
+        folders = write_bare_partitioned(part, target, PARTITION_COLUMNS, "line")
+        days = part.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
+        log = (
+            todo.where(F.col("output") == output)
+            .join(days, "day", "left")
+            .select(
+                F.lit(output).alias("output"),
+                "day",
+                F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+                F.lit(target).alias("target"),
+                F.lit("SUCCEEDED").alias("status"),
+                F.current_timestamp().alias("recorded_at"),
+            )
+        )
+        log.write.mode("append").parquet(outcome_log)
+        outcomes.append({"output": output, "target": target, "folders": len(folders)})
+    return outcomes

@@ -165,3 +165,55 @@ def test_null_leaf_and_tab_keep_their_place(spark):
     df = cells(spark, [(k, "system", "p-syslog-json-1", 1, '{"facility": null, "severity": "2", "message": "a\\tb"}')])
     line = archive_lines(df, ["pool-x"], None, None).first().line
     assert line.split("\t") == ["0000000f", "1790000000000", "null", "2", "a", "b"]
+
+
+def test_rerun_writes_missing_days_once_and_is_idempotent(spark):
+    import datetime as dt
+
+    from termlog.operators.events import classify_events
+    from termlog.plans.archive import archive_rows, scan_log_events
+    from termlog.plans.archive_runs import rerun_archive, validate_runs
+
+    day = 86_400_000
+    t0 = 1790000000000 - 1790000000000 % day
+    p = '{"facility": "1", "severity": "1", "message": "m"}'
+    rows = [(f"0-a-b-{t0 + i * day + 1000}-h-{i:08x}", "system", "p-syslog-json-1", t0 + i * day + 1000, p) for i in range(3)]
+    cells_df = cells(spark, rows)
+    ts = dt.datetime(2026, 9, 1)
+    runs = spark.createDataFrame(
+        [
+            (1, "/arch", str(t0), str(t0 + day), "a-b", ts, ts, "SUCCEEDED", 1),
+            (2, "/arch", str(t0 + day), str(t0 + 2 * day), "a-b", ts, None, "RUNNING", 1),
+            (3, "/arch", str(t0), str(t0 + 3 * day), "a-b", ts, ts, "FAILED", 1),
+            (4, "/arch", str(t0 + day), str(t0 + 2 * day), "a-b, a-b", ts, ts, "KILLED", 2),
+        ],
+        "run_id long, output string, start_arg string, end_arg string, prefixes_arg string, "
+        "submitted_at timestamp, finished_at timestamp, status string, attempt int",
+    )
+    valid = validate_runs(runs)
+    archived = archive_rows(classify_events(scan_log_events(cells_df)))
+    base = tempfile.mkdtemp(prefix="rerun-")
+    log = base + "/outcomes"
+    first = rerun_archive(spark, archived, valid, lambda out: base + "/target" + out, log)
+    assert len(first) == 1
+    written = {r.directory: r.line for r in read_lines(spark, base + "/target/arch", 4).collect()}
+    # days 1 and 2 lack a finished successful run; day 0 is done and is not rewritten
+    assert len(written) == 2 and all(line.startswith("0000000") for line in written.values())
+    recorded = spark.read.parquet(log).count()
+    second = rerun_archive(spark, archived, valid, lambda out: base + "/target2" + out, log)
+    assert second == [] and spark.read.parquet(log).count() == recorded
+
+
+def test_declared_type_gets_its_own_folders(spark):
+    from termlog.functions.logtypes import API_ACCESS, ARCHIVED_TYPES
+
+    k = "2-api-gw-1790000000000-h-0000abcd"
+    df = cells(spark, [(k, "system", "p-api_access-json-1", 1, '{"endpoint": "/v2/x", "method": "GET", "status": 503, "latency_ms": 12, "client_id": "c-1", "bytes": 10}')])
+    assert archive_lines(df, ["api-gw"], None, None).count() == 0
+    out = tempfile.mkdtemp(prefix="archive-api-") + "/root"
+    counts = archive_logs(spark, df, (out, "0", "9999999999999", "api-gw"), log_types=ARCHIVED_TYPES + (API_ACCESS,))
+    assert counts["written"] == 1 and counts["unrouted"] == 0
+    lines = read_lines(spark, out, 4).collect()
+    assert [(r.directory, r.line.split("\t")) for r in lines] == [
+        ("api_access/1/2026/2026-09-21", ["0000abcd", "1790000000000", "/v2/x", "GET", "503", "12", "c-1", "10"])
+    ]
