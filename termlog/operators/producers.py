@@ -23,8 +23,9 @@ def cell_version_history(cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.min("cell_ts").alias("first_ts"),
         F.max("cell_ts").alias("last_ts"),
-        F.min_by("value", "cell_ts").alias("first_value"),
-        F.max_by("value", "cell_ts").alias("last_value"),
+        # digests stand in for the values, so the shuffle carries 32 bytes per version
+        F.min_by(F.sha2("value", 256), "cell_ts").alias("first_value"),
+        F.max_by(F.sha2("value", 256), "cell_ts").alias("last_value"),
     )
     return agg.where(F.col("versions") >= 2).select(
         "rowkey",
@@ -136,10 +137,12 @@ def retried_event_duplicates(events: DataFrame) -> DataFrame:
 
     Copies agree on producer, key time, host, qualifier and payload text. The
     kept copy has the earliest newest-version write (then the smallest key).
+    Payloads are compared by their SHA-256 digest, so the shuffle moves 32
+    bytes per event instead of the payload text.
     """
     k = decode_row_key("rowkey")
-    e = events.withColumn("k", k).where(F.col("k.valid"))
-    grouped = e.groupBy("k.pool", "k.source", "k.key_ms", "k.host", "qualifier", "payload").agg(
+    e = events.withColumn("k", k).where(F.col("k.valid")).withColumn("digest", F.sha2(F.col("payload"), 256))
+    grouped = e.groupBy("k.pool", "k.source", "k.key_ms", "k.host", "qualifier", "digest").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("cell_ts", "rowkey")).alias("keep"),
         F.sort_array(F.collect_list("rowkey")).alias("all_keys"),

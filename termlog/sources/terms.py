@@ -75,6 +75,8 @@ def read_tagged(spark: SparkSession, paths) -> DataFrame:
 def tag_entries(entries: DataFrame) -> DataFrame:
     """Term records already merged into one table (source_path, id, term) get
     their type from source_path."""
+    # the type is never null, which lets the optimizer see that self-joins on
+    # it need no extra null filters (and reuse one shuffle for both sides)
     return entries.select(
-        "id", "term", file_stem("source_path").alias("type"), "source_path"
+        "id", "term", F.coalesce(file_stem("source_path"), F.lit("")).alias("type"), "source_path"
     )
