@@ -29,10 +29,15 @@ def client_address(xff: Column | str = "x-forwarded-for") -> Column:
     """Originating client: first comma-separated item of X-Forwarded-For,
     trimmed; null when missing or empty."""
     c = F.col(xff) if isinstance(xff, str) else xff
-    first = F.btrim(F.substring_index(c, ",", 1))
+    first = trim_space(F.substring_index(c, ",", 1))
     return F.when(first != "", first)
 
 
+def trim_space(c: Column) -> Column:
+    """Leading and trailing white space (space, tab, line breaks, form feed) removed."""
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+
+
 def non_empty(col: str) -> Column:
     return F.when(F.col(col) != "", F.col(col))
 
@@ -200,7 +205,7 @@ def status_rollup(http: DataFrame) -> DataFrame:
 
 
 def bytes_by_content_type(http: DataFrame) -> DataFrame:
-    media = F.lower(F.btrim(F.substring_index(F.col("content-type"), ";", 1)))
+    media = F.lower(trim_space(F.substring_index(F.col("content-type"), ";", 1)))
     return http.groupBy(F.col("h_yearmonthday").alias("day"), media.alias("media_type")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.coalesce(F.sum(parse_decimal_long("size")), F.lit(0)).cast("bigint").alias("bytes"),

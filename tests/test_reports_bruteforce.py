@@ -139,7 +139,7 @@ def client(r):
     x = r["x-forwarded-for"]
     if x is None:
         return None
-    c = x.split(",", 1)[0].strip(" ")
+    c = x.split(",", 1)[0].strip(" \t\n\r\f\v")
     return c or None
 
 
