@@ -241,3 +241,108 @@ def test_typo_pairs_and_components(spark, tables):
 def test_error_bursts_law(spark, tables):
     for r in L.syslog_error_bursts(spark, tables).collect():
         assert r.errors >= 20 and r.errors >= 5 * r.baseline
+
+
+def status_cls(s):
+    return s[0] + "xx" if s is not None and len(s) == 3 and s.isdigit() and s.isascii() else None
+
+
+def test_simple_http_reports(spark, tables, rows):
+    n = len(rows)
+    # daily status
+    exp = Counter((r["h_yearmonthday"], r["prefix"], status_cls(r["status"])) for r in rows)
+    got = {(r.day, r.prefix, r.status_class): r.requests for r in Q.http_daily_status(spark, tables).collect()}
+    assert got == dict(exp)
+    # error rate per host and hour
+    per = defaultdict(lambda: [0, 0])
+    for r in rows:
+        k = (r["host"], r["h_timestamp"] - r["h_timestamp"] % 3_600_000)
+        per[k][0] += 1
+        s = r["status"]
+        per[k][1] += int(s is not None and len(s) == 3 and s[0] == "5" and s.isdigit())
+    got = {(r.host, r.hour_ms): (r.requests, r.errors) for r in Q.http_error_rate_host_hour(spark, tables).collect()}
+    assert got == {k: tuple(v) for k, v in per.items()}
+    # referer hosts
+    def host(ref):
+        if ref is None:
+            return None
+        low = ref.lower()
+        for scheme in ("http://", "https://"):
+            if low.startswith(scheme):
+                rest = ref[len(scheme):]
+                for i, ch in enumerate(rest):
+                    if ch in "/?#:":
+                        return rest[:i].lower()
+                return rest.lower()
+        return None
+    exp = Counter(host(r["referer"]) for r in rows)
+    got = {r.referer_host: r.requests for r in Q.http_referer_hosts(spark, tables).collect()}
+    assert got == dict(exp)
+    # bytes per content type
+    exp = defaultdict(lambda: [0, 0])
+    for r in rows:
+        ct = r["content-type"]
+        media = None if ct is None else ct.split(";", 1)[0].strip(" \t\n\r\f\v").lower()
+        k = (r["h_yearmonthday"], media)
+        exp[k][0] += 1
+        exp[k][1] += to_int(r["size"]) or 0
+    got = {(r.day, r.media_type): (r.requests, r.bytes) for r in Q.http_bytes_by_content_type(spark, tables).collect()}
+    assert got == {k: tuple(v) for k, v in exp.items()}
+    # user agents
+    ua = defaultdict(lambda: [0, set()])
+    for r in rows:
+        ua[r["user-agent"]][0] += 1
+        if r["jsessionid"]:
+            ua[r["user-agent"]][1].add(r["jsessionid"])
+    got = {r.user_agent: (r.requests, r.cookies, round(r.share, 12)) for r in Q.user_agent_breakdown(spark, tables).collect()}
+    assert got == {k: (v[0], len(v[1]), round(v[0] / n, 12)) for k, v in ua.items()}
+    # top clients
+    per_day = defaultdict(lambda: defaultdict(lambda: [0, set()]))
+    for r in rows:
+        c = client(r)
+        if c:
+            per_day[r["h_yearmonthday"]][c][0] += 1
+            if r["jsessionid"]:
+                per_day[r["h_yearmonthday"]][c][1].add(r["jsessionid"])
+    exp = set()
+    for d, cs in per_day.items():
+        ranked = sorted(cs.items(), key=lambda x: (-x[1][0], x[0].encode()))[:20]
+        for i, (c, (req, cookies)) in enumerate(ranked):
+            exp.add((d, i + 1, c, req, len(cookies)))
+    assert {tuple(r) for r in Q.http_top_clients(spark, tables).collect()} == exp
+
+
+def test_syslog_and_api_reports(spark, tables):
+    syslog = [r.asDict() for r in L.syslog_events(spark, tables).collect()]
+
+    def is_err(s):
+        v = to_int(s)
+        return v is not None and 0 <= v <= 3
+
+    hourly = defaultdict(int)
+    hours = defaultdict(set)
+    for r in syslog:
+        h = r["h_timestamp"] - r["h_timestamp"] % 3_600_000
+        hours[r["host"]].add(h)
+        hourly[(r["host"], h)] += int(is_err(r["severity"]))
+    exp = set()
+    for hst, hs in hours.items():
+        vals = sorted(hourly[(hst, h)] for h in hs)
+        base = vals[math.ceil(len(vals) / 2) - 1]
+        for h in hs:
+            e = hourly[(hst, h)]
+            if e >= 20 and e >= 5 * base:
+                exp.add((hst, h, e, base))
+    assert {tuple(r) for r in L.syslog_error_bursts(spark, tables).collect()} == exp
+
+    api = [r.asDict() for r in L.api_events(spark, tables).collect()]
+    groups = defaultdict(list)
+    for r in api:
+        groups[(r["endpoint"], r["h_yearmonthday"])].append(r)
+    exp = {}
+    for k, rs in groups.items():
+        lat = [to_int(r["latency_ms"]) for r in rs if to_int(r["latency_ms"]) is not None]
+        errs = sum(1 for r in rs if (to_int(r["status"]) or 0) >= 500)
+        exp[k] = (len(rs), errs, nearest_rank(lat, 95) if lat else None)
+    got = {(r.endpoint, r.day): (r.calls, r.errors, r.p95) for r in L.api_endpoint_latency(spark, tables).collect()}
+    assert got == exp
