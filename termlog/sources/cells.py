@@ -148,10 +148,12 @@ def cell_time_range(cells: DataFrame, lo: int | None, hi: int | None) -> DataFra
 def newest_versions(cells: DataFrame, keys=("rowkey", "family", "qualifier")) -> DataFrame:
     """One row per cell: the version with the greatest cell_ts and its value.
 
-    Repeated rows are copies, so they collapse. `max_by` is a partial aggregate:
-    each map task sends at most one row per cell it holds.
+    Repeated rows are copies, so they collapse. A cell has few versions (about
+    1.08 per event), so a map-side partial aggregate would sort every cell to
+    drop a few percent of them; hash-partitioning by cell first leaves one
+    sort, after the shuffle, spread over all reducers.
     """
-    return cells.groupBy(*keys).agg(
+    return cells.repartition(*keys).groupBy(*keys).agg(
         F.max("cell_ts").alias("cell_ts"),
         F.max_by("value", "cell_ts").alias("value"),
     )
