@@ -109,9 +109,11 @@ def salted_prefix_scan(
                 # every key starting with head sorts in [head, head with '-' -> '.')
                 lo, hi = head, head[:-1] + "."
             ranges.append((F.col("rowkey") >= F.lit(lo)) & (F.col("rowkey") < F.lit(hi)))
-    pruned = cells.where(_balanced_or(ranges))
-
-    return pruned.where(prefix_window_match(plist, start_ms, end_ms, salts))
+    # The exact test comes first in the conjunction: it is cheap, and the range
+    # tree (there for the scan's row-group pruning, where Spark also evaluates
+    # it per row) then runs only on the few rows that pass.
+    exact = cells.where(prefix_window_match(plist, start_ms, end_ms, salts))
+    return exact.where(_balanced_or(ranges))
 
 
 def _quote(text: str) -> str:
