@@ -60,12 +60,17 @@ def term_dictionary(counts: DataFrame) -> DataFrame:
     """One row per distinct (type, term): (preferred, origin, type, normalized).
 
     Exactly one origin per cluster is preferred. The flag is joined back on
-    (type, term), which is unique on both sides, so no cluster is hot in the join.
+    (type, term, records), unique on both sides, so no cluster is hot in the
+    join; matching the count as well keeps both sides on the same aggregate,
+    so Spark computes the spelling counts once and reuses their shuffle.
     """
     pref = cluster_summary(counts).select(
-        "type", F.col("preferred").alias("term"), F.lit(True).alias("is_preferred")
+        "type",
+        F.col("preferred").alias("term"),
+        F.col("preferred_records").alias("records"),
+        F.lit(True).alias("is_preferred"),
     )
-    joined = counts.join(pref, ["type", "term"], "left")
+    joined = counts.join(pref, ["type", "term", "records"], "left")
     return joined.select(
         F.coalesce(F.col("is_preferred"), F.lit(False)).alias("preferred"),
         F.col("term").alias("origin"),
