@@ -76,3 +76,12 @@ def test_case_accents_and_outer_space_never_split(spark):
     variants = ["Café", "café", "  CAFÉ\t", "Cafe"]
     assert len(set(spark_norm(spark, variants))) == 1
     assert spark_norm(spark, ["ca fe"]) != spark_norm(spark, ["cafe"])
+
+
+def test_map_string_appends_a_column(spark):
+    from termlog.functions.text import map_string
+
+    df = spark.createDataFrame([("Jâva ",), (None,)], "term string")
+    out = map_string(df, "term", "normalized", normalize_term)
+    assert out.columns == ["term", "normalized"]
+    assert [r.normalized for r in out.collect()] == ["java", None]
