@@ -63,8 +63,8 @@ def event_envelope(events: DataFrame, environment: str = ENVIRONMENT) -> DataFra
 def classify_events(events: DataFrame, log_types=ARCHIVED_TYPES) -> DataFrame:
     """Decode every event and give the reason it would not be archived.
 
-    Adds `k`, `q`, `j` (the payload parsed with its type's schema, null for
-    unrouted types) and `reason`: 'bad_key', 'bad_qualifier', 'unrouted' or
+    Adds `k`, `q`, one `j_<type>` struct per routed type (the payload parsed
+    with that type's schema, null for events of other types) and `reason`: 'bad_key', 'bad_qualifier', 'unrouted' or
     'malformed' (first that applies), null for events that are archived.
     """
     d = decode_events(events)

@@ -120,9 +120,9 @@ def coverage_gaps(
     return gaps.join(last, ["prefix", "day"], "left").select("prefix", "day", "last_status")
 
 
-def wanted_events(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """(output, directory, line) of every archived event that at least one valid
-    request of that output asks for; overlapping requests give one row.
+def wanted_rows(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Archived rows (with their folder columns) joined to the outputs whose
+    valid requests ask for them: each event at most once per output.
 
     `lines` carries prefix and key_ms next to directory and line. Windows are
     merged per (output, prefix) first, so an event matches at most one merged
@@ -130,10 +130,15 @@ def wanted_events(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: i
     """
     merged = merge_intervals(request_windows(valid_runs), ["output", "prefix"])
     merged = broadcast_if_small(merged, max_broadcast_rows)
-    j = lines.join(merged, "prefix").where(
+    return lines.join(merged, "prefix").where(
         (F.col("key_ms") >= F.col("start_ms")) & (F.col("key_ms") < F.col("end_ms"))
     )
-    return j.select("output", "directory", "line")
+
+
+def wanted_events(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """(output, directory, line) of every archived event that at least one valid
+    request of that output asks for; overlapping requests give one row."""
+    return wanted_rows(lines, valid_runs, max_broadcast_rows).select("output", "directory", "line")
 
 
 def days_to_rerun(valid_runs: DataFrame) -> DataFrame:
@@ -193,14 +198,8 @@ def rerun_archive(
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
     todo = broadcast_if_small(todo, 1_000_000)
-    rows = archived_rows.select("directory", "line", "prefix", "key_ms", *PARTITION_COLUMNS)
-    # as in wanted_events: merged windows per (output, prefix), so each event
-    # meets at most one interval per output
-    merged = merge_intervals(request_windows(valid_runs), ["output", "prefix"])
-    merged = broadcast_if_small(merged, 1_000_000)
     per_output = (
-        rows.join(merged, "prefix")
-        .where((F.col("key_ms") >= F.col("start_ms")) & (F.col("key_ms") < F.col("end_ms")))
+        wanted_rows(archived_rows, valid_runs)
         .withColumn("day", F.floor(F.col("key_ms") / MS_PER_DAY).cast("bigint"))
         .join(todo, ["output", "day"], "left_semi")
     )

@@ -71,9 +71,11 @@ def write_bare_partitioned(
     fs, staging_path, jvm = _fs(spark, staging)
     leaves = _list_leaves(spark, staging, len(partition_cols))
     written = []
+    # Spark escapes special characters of partition values in folder names;
+    # its own inverse gives back the values.
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
     for rel in leaves:
-        bare = "/".join(part.split("=", 1)[1] for part in rel.split("/"))
-        bare = jvm.org.apache.hadoop.fs.Path(bare).toUri().getPath() if "%" in bare else bare
+        bare = "/".join(unescape(part.split("=", 1)[1]) for part in rel.split("/"))
         src = jvm.org.apache.hadoop.fs.Path(f"{staging}/{rel}")
         dst = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{bare}")
         fs.mkdirs(dst)
@@ -101,13 +103,6 @@ def _list_leaves(spark: SparkSession, root: str, depth: int) -> list[str]:
     return [rel for rel, _ in level]
 
 
-def remove_tree(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run."""
-    fs, p, _ = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def read_lines(spark: SparkSession, root: str, depth: int) -> DataFrame:
     """Physical lines ('\\n'-separated) of the files `depth` folders below root,
     with the folder of each file relative to root."""
