@@ -5,8 +5,8 @@ Pairs are found without comparing all pairs of a type. Two distinct strings
 are at Levenshtein distance exactly one when either one equals the other with
 one character deleted (insertion/deletion), or both give the same string when
 the character at the same position is deleted (substitution). Each string
-emits its deletion variants keyed by (variant) and by (variant, position), and
-equi-joins on those keys yield exactly the pairs, with no false candidates.
+emits digests of its deletion variants, and equi-joins on those digests give
+the candidate pairs, which are then checked on the strings themselves.
 """
 
 from __future__ import annotations
@@ -18,40 +18,68 @@ from termlog.operators.graph import connected_components
 from termlog.session import cut_lineage
 
 
-def _deletions(df: DataFrame, value: str) -> DataFrame:
-    """(type, value, pos, variant) for every single-character deletion."""
+def _cluster_id(value: str = "normalized"):
+    """Compact id of a (type, value) cluster: two seeded 64-bit hashes."""
+    return F.struct(
+        F.xxhash64(F.lit(1), "type", value).alias("h1"), F.xxhash64(F.lit(2), "type", value).alias("h2")
+    )
+
+
+def _deletion_keys(df: DataFrame, value: str) -> DataFrame:
+    """(type, id, pos, key) for every single-character deletion of `value`,
+    where key digests the variant. Variants are built inside the task only to
+    be hashed, so a value of length L sends L small rows, not L copies of itself."""
     n = F.length(value)
-    variants = F.transform(
+    keys = F.transform(
         F.sequence(F.lit(1), n),
         lambda i: F.struct(
             i.alias("pos"),
-            F.concat(F.substring(F.col(value), F.lit(1), i - 1), F.substring(F.col(value), i + 1, n)).alias("variant"),
+            F.xxhash64(
+                F.concat(F.substring(F.col(value), F.lit(1), i - 1), F.substring(F.col(value), i + 1, n))
+            ).alias("key"),
         ),
     )
-    return df.select("type", value, F.inline(variants))
+    return df.select("type", "id", F.inline(keys))
 
 
 def edit_distance_one_pairs(clusters: DataFrame, min_length: int = 5) -> DataFrame:
     """(type, a, b) with a < b, both at least `min_length` code points, at
-    Levenshtein distance exactly one."""
-    c = clusters.where(F.length("normalized") >= min_length).select("type", "normalized").distinct()
-    dels = _deletions(c, "normalized")
-    # substitutions: same variant at the same position
+    Levenshtein distance exactly one.
+
+    Candidates meet on digests of deletion variants: the same digest at the
+    same position (substitution), or a value's own digest against a deletion
+    digest of a value one longer (insertion/deletion). Equal strings give equal
+    digests, so no pair is missed; the candidates are then checked on the real
+    strings, so a digest collision cannot add a false pair.
+    """
+    c = (
+        clusters.where(F.length("normalized") >= min_length)
+        .select("type", "normalized")
+        .distinct()
+        .withColumn("id", _cluster_id())
+    )
+    dels = _deletion_keys(c, "normalized")
     sub = (
         dels.alias("x")
-        .join(dels.alias("y"), ["type", "pos", "variant"])
-        .where(F.col("x.normalized") < F.col("y.normalized"))
-        .select("type", F.col("x.normalized").alias("a"), F.col("y.normalized").alias("b"))
+        .join(dels.alias("y"), ["type", "pos", "key"])
+        .where(F.col("x.id") != F.col("y.id"))
+        .select("type", F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"))
+    )
+    whole = c.select("type", F.col("id").alias("id_short"), F.xxhash64("normalized").alias("key"))
+    ins = (
+        dels.join(whole, ["type", "key"])
+        .where(F.col("id") != F.col("id_short"))
+        .select("type", F.col("id").alias("id_a"), F.col("id_short").alias("id_b"))
     )
-    # insertions/deletions: the shorter string is a deletion variant of the longer
-    shorter = c.select("type", F.col("normalized").alias("variant"), F.col("normalized").alias("short"))
-    ins = dels.join(shorter, ["type", "variant"]).select(
-        "type",
-        F.least("normalized", "short").alias("a"),
-        F.greatest("normalized", "short").alias("b"),
+    cand = sub.unionByName(ins).distinct()
+    names = c.select("type", "id", "normalized")
+    pairs = (
+        cand.join(names.select("type", F.col("id").alias("id_a"), F.col("normalized").alias("s1")), ["type", "id_a"])
+        .join(names.select("type", F.col("id").alias("id_b"), F.col("normalized").alias("s2")), ["type", "id_b"])
+        .where(F.levenshtein("s1", "s2") == 1)
+        .select("type", F.least("s1", "s2").alias("a"), F.greatest("s1", "s2").alias("b"))
     )
-    pairs = sub.unionByName(ins).distinct()
-    return pairs.where(F.levenshtein("a", "b") == 1)
+    return pairs.distinct()
 
 
 def typo_pairs(summary: DataFrame, min_length: int = 5) -> DataFrame:

@@ -346,3 +346,17 @@ def test_syslog_and_api_reports(spark, tables):
         exp[k] = (len(rs), errs, nearest_rank(lat, 95) if lat else None)
     got = {(r.endpoint, r.day): (r.calls, r.errors, r.p95) for r in L.api_endpoint_latency(spark, tables).collect()}
     assert got == exp
+
+
+def test_typo_pairs_on_long_pasted_text(spark):
+    from termlog.operators.typos import edit_distance_one_pairs
+
+    # made-up pasted paragraphs: two copies differing in one character, and one with a character dropped
+    base = ("lorem ipsum dolor sit amet " * 120).strip()
+    rows = [("skill", base), ("skill", base[:1500] + "X" + base[1501:]), ("skill", base[:2000] + base[2001:]),
+            ("skill", "short"), ("skill", "shirt"), ("location", "short")]
+    df = spark.createDataFrame(rows, "type string, normalized string")
+    got = {tuple(r) for r in edit_distance_one_pairs(df).collect()}
+    a, b, c = base, base[:1500] + "X" + base[1501:], base[:2000] + base[2001:]
+    exp = {("skill", min(a, b), max(a, b)), ("skill", min(a, c), max(a, c)), ("skill", "shirt", "short")}
+    assert got == exp
