@@ -19,15 +19,6 @@ from pyspark.sql import types as T
 from termlog.session import cut_lineage
 
 
-def _prune(counts, k: int):
-    """Misra-Gries reduction of a pandas Series of counts to at most k entries."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
 def frequent_items(df: DataFrame, groups: list[str], item: str, k: int) -> DataFrame:
     """(groups..., item, estimate, group_rows) for at most k items per group.
 
@@ -47,6 +38,16 @@ def frequent_items(df: DataFrame, groups: list[str], item: str, k: int) -> DataF
         ]
     )
 
+    # Everything the tasks run is defined here, so it travels with the task and
+    # executors need no copy of this package.
+    def prune(counts):
+        """Misra-Gries reduction of a pandas Series of counts to at most k entries."""
+        if len(counts) <= k:
+            return counts
+        cut = counts.nlargest(k + 1).iloc[-1]
+        counts = counts - cut
+        return counts[counts > 0]
+
     def summarize(batches):
         state: dict = {}
         totals: dict = {}
@@ -64,7 +65,7 @@ def frequent_items(df: DataFrame, groups: list[str], item: str, k: int) -> DataF
                 totals[g] = totals.get(g, 0) + int(s.sum())
                 cur = state.get(g)
                 merged = s if cur is None else cur.add(s, fill_value=0)
-                state[g] = _prune(merged, k)
+                state[g] = prune(merged)
         rows = []
         for g, s in state.items():
             for it, c in s.items():
