@@ -1,6 +1,6 @@
-"""SQL fragments (DuckDB dialect) used by the reference queries in this package.
+"""SQL fragments (DuckDB dialect) used by the SQL statements of the reports.
 
-The reference queries restate each result declaratively over the same tables,
+The SQL statements restate each result declaratively over the same tables,
 registered as views under their names, so tests can compare both engines.
 """
 
