@@ -126,6 +126,8 @@ def test_key_range_is_half_open_byte_order(spark):
 def test_versions_families_and_payload_shapes(spark):
     k = "1-pool-apache-1790000000000-h-"
     q = "p-syslog-json-1"
+    # made-up payloads for the test, several deliberately broken (truncated,
+    # wrong top-level types, single quotes, an invalid UTF-8 byte)
     rows = [
         (k + "00000001", "system", q, 1, '{"message": "old"}'),
         (k + "00000001", "system", q, 2, '{"message": "new"}'),
