@@ -154,3 +154,43 @@ def retried_event_duplicates(events: DataFrame) -> DataFrame:
         "copies",
         F.array_remove("all_keys", F.col("keep.rowkey")).alias("dropped"),
     )
+
+
+def producer_log_types(cells: DataFrame, registry: DataFrame) -> DataFrame:
+    """Log types each producer sends against the types its registry entry lists.
+
+    Seen: distinct cell versions of the log family with a valid key and a
+    decodable qualifier, per (pool-source, type). Listed: the registry's
+    log_types of that exact prefix. One row per (prefix, type) in either set:
+    cells (0 when only listed), registered, listed, and status 'expected'
+    (sent and listed), 'unlisted' (sent, producer registered, type not listed),
+    'unregistered' (sent, producer not in the registry) or 'silent' (listed,
+    never sent).
+    """
+    from termlog.functions.keys import decode_qualifier
+
+    seen = (
+        valid_log_family_versions(cells)
+        .withColumn("q", decode_qualifier("qualifier"))
+        .where(F.col("q.valid"))
+        .groupBy("prefix", F.col("q.type").alias("type"))
+        .agg(F.count(F.lit(1)).alias("cells"))
+    )
+    listed = registry.select("prefix", F.explode_outer("log_types").alias("type")).withColumn("listed", F.lit(True))
+    known = registry.select("prefix").distinct().withColumn("registered", F.lit(True))
+    j = seen.join(listed.where(F.col("type").isNotNull()), ["prefix", "type"], "full_outer").join(known, "prefix", "left")
+    registered = F.coalesce("registered", F.lit(False))
+    is_listed = F.coalesce("listed", F.lit(False))
+    sent = F.col("cells").isNotNull()
+    return j.select(
+        "prefix",
+        "type",
+        F.coalesce("cells", F.lit(0)).cast("bigint").alias("cells"),
+        registered.alias("registered"),
+        is_listed.alias("listed"),
+        F.when(sent & is_listed, "expected")
+        .when(sent & registered, "unlisted")
+        .when(sent, "unregistered")
+        .otherwise("silent")
+        .alias("status"),
+    )

@@ -300,3 +300,33 @@ SELECT host, day, cells, cells / sum(cells) OVER (PARTITION BY day) AS share FRO
 def retried_event_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events re-sent under new row ids: the copy kept and the copies dropped."""
     return P.retried_event_duplicates(E.log_events(cells(spark, tables_dir)))
+
+
+def producer_log_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log types each producer sends against the types its registry entry lists."""
+    return P.producer_log_types(cells(spark, tables_dir), table(spark, tables_dir, "producer_registry"))
+
+
+PRODUCER_LOG_TYPES_SQL = f"""
+WITH {_VALID_KEYS},
+v AS (
+  SELECT DISTINCT c.rowkey, c.qualifier, c.cell_ts, k.prefix, string_split(c.qualifier, '-') AS qp
+  FROM event_cells c JOIN keys k ON c.rowkey = k.rowkey WHERE c.family = 'system'
+),
+seen AS (
+  SELECT prefix, qp[2] AS type, count(*) AS cells FROM v
+  WHERE len(qp) = 4 AND regexp_full_match(qp[4], '[0-9]{{1,9}}') GROUP BY ALL
+),
+listed AS (SELECT DISTINCT prefix, unnest(log_types) AS type FROM producer_registry),
+j AS (
+  SELECT coalesce(s.prefix, l.prefix) AS prefix, coalesce(s.type, l.type) AS type, s.cells,
+         l.prefix IS NOT NULL AS listed
+  FROM seen s FULL OUTER JOIN listed l ON s.prefix = l.prefix AND s.type = l.type
+)
+SELECT j.prefix, j.type, coalesce(j.cells, 0) AS cells,
+       j.prefix IN (SELECT prefix FROM producer_registry) AS registered, j.listed,
+       CASE WHEN j.cells IS NOT NULL AND j.listed THEN 'expected'
+            WHEN j.cells IS NOT NULL AND j.prefix IN (SELECT prefix FROM producer_registry) THEN 'unlisted'
+            WHEN j.cells IS NOT NULL THEN 'unregistered' ELSE 'silent' END AS status
+FROM j
+"""
