@@ -41,3 +41,12 @@ def day_start_ms(day: Column | str) -> Column:
 def timestamp_ms(ts: Column | str) -> Column:
     """Epoch milliseconds of a TIMESTAMP column."""
     return F.unix_millis(_c(ts))
+
+
+def local_date(ms: Column | str, tz: str | None) -> Column:
+    """Calendar date of epoch milliseconds in zone `tz` (UTC when None), as a
+    DATE, independent of the session time zone."""
+    if tz is None:
+        return utc_date(ms)
+    wall_utc = F.timestamp_add("MILLISECOND", _c(ms), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc).cast("date")

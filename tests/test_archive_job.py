@@ -74,6 +74,8 @@ def test_golden_day_does_not_follow_session_zone(spark, golden):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert dirs == {"http_access/1/2013/2013-04-12", "syslog/1/2013/2013-04-12"}
+    tokyo = {r.directory for r in archive_lines(golden, ["pool-apache", "pool-unknown"], TS - 1, TS + 1, tz="Asia/Tokyo").collect()}
+    assert tokyo == {"http_access/1/2013/2013-04-13", "syslog/1/2013/2013-04-13"}
 
 
 def test_arguments_are_checked():
