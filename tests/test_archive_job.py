@@ -221,3 +221,20 @@ def test_declared_type_gets_its_own_folders(spark):
     assert [(r.directory, r.line.split("\t")) for r in lines] == [
         ("api_access/1/2026/2026-09-21", ["0000abcd", "1790000000000", "/v2/x", "GET", "503", "12", "c-1", "10"])
     ]
+
+
+def test_fail_mode_and_line_options(spark):
+    good = "1-pool-x-1790000000000-h-00000001"
+    bad = "1-pool-x-1790000000001-h-00000002"
+    df = cells(spark, [
+        (good, "system", "p-syslog-json-1", 1, '{"facility": null, "severity": "2", "message": "a\\tb"}'),
+        (bad, "system", "p-syslog-json-1", 1, '{"facility": '),  # made-up truncated payload
+    ])
+    out = tempfile.mkdtemp(prefix="archive-fail-") + "/root"
+    with pytest.raises(ValueError):
+        archive_logs(spark, df, (out, "0", "9999999999999", "pool-x"), on_error="fail")
+    assert not os.path.exists(out)
+    counts = archive_logs(spark, df, (out, "0", "9999999999999", "pool-x"), null_token="\\N", escape=True)
+    assert counts["written"] == 1 and counts["malformed"] == 1
+    lines = [r.line for r in read_lines(spark, out, 4).collect()]
+    assert lines == ["00000001\t1790000000000\t\\N\t2\ta\\tb"]
