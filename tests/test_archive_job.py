@@ -238,3 +238,14 @@ def test_fail_mode_and_line_options(spark):
     assert counts["written"] == 1 and counts["malformed"] == 1
     lines = [r.line for r in read_lines(spark, out, 4).collect()]
     assert lines == ["00000001\t1790000000000\t\\N\t2\ta\\tb"]
+
+
+def test_cell_window_is_opt_in(spark):
+    k = "1-pool-x-1790000000000-h-00000003"
+    p = '{"facility": "1", "severity": "2", "message": "m"}'
+    df = cells(spark, [(k, "system", "p-syslog-json-1", 1790000000000 + 7 * 86_400_000, p)])
+    out = tempfile.mkdtemp(prefix="archive-cw-")
+    args = (out + "/a", "1790000000000", "1790000000001", "pool-x")
+    assert archive_logs(spark, df, args)["written"] == 1
+    args = (out + "/b", "1790000000000", "1790000000001", "pool-x")
+    assert archive_logs(spark, df, args, cell_window=(1790000000000, 1790000000001))["written"] == 0
