@@ -2,7 +2,8 @@
 
     spark-submit -m termlog.cli dictionary <out> <term file>...
     spark-submit -m termlog.cli archive <cells parquet> <output> <start_ms> <end_ms> <prefixes>
-        [--rejects <folder>] [--layout bare|hive]
+        [--rejects <folder>] [--layout bare|hive] [--tz ZONE] [--on-error drop|fail]
+        [--null-token TEXT] [--escape] [--cell-window LO_MS HI_MS]
 
 The archive takes exactly four job arguments after the cell table, as the
 original job did; bounds are epoch milliseconds (end exclusive) and prefixes a
@@ -32,6 +33,12 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("args", nargs="*", help="output start_ms end_ms prefixes")
     a.add_argument("--rejects")
     a.add_argument("--layout", choices=["bare", "hive"], default="bare")
+    a.add_argument("--tz", help="zone of the folder dates (default UTC)")
+    a.add_argument("--on-error", choices=["drop", "fail"], default="drop")
+    a.add_argument("--null-token", default="null")
+    a.add_argument("--escape", action="store_true", help="escape tabs and line breaks in values")
+    a.add_argument("--cell-window", nargs=2, type=int, metavar=("LO_MS", "HI_MS"),
+                   help="also restrict cell write times (off by default)")
     ns = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"termlog-{ns.job}").getOrCreate()
@@ -40,7 +47,11 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"documents": n}))
     else:
         cells = spark.read.parquet(ns.cells)
-        counts = archive_logs(spark, cells, ns.args, rejects_path=ns.rejects, layout=ns.layout)
+        counts = archive_logs(
+            spark, cells, ns.args, rejects_path=ns.rejects, layout=ns.layout, tz=ns.tz,
+            on_error=ns.on_error, null_token=ns.null_token, escape=ns.escape,
+            cell_window=tuple(ns.cell_window) if ns.cell_window else None,
+        )
         print(json.dumps(counts))
     return 0
 
