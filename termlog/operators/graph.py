@@ -91,13 +91,16 @@ def pagerank(
     while done < max_rounds:
         nxt = x
         for _ in range(min(rounds_per_store, max_rounds - done)):
-            contrib = (
-                p.join(nxt.select(F.col("node").alias("u"), "x"), "u")
-                .groupBy(F.col("v").alias("node"))
-                .agg(F.sum(F.col("x") * F.col("p")).alias("s"))
+            # contributions along edges plus a zero for every node, summed in
+            # one aggregate (nodes without in-edges keep the teleport share)
+            contrib = p.join(nxt.select(F.col("node").alias("u"), "x"), "u").select(
+                F.col("v").alias("node"), (F.col("x") * F.col("p")).alias("s")
             )
-            nxt = nodes.join(contrib, "node", "left").select(
-                "node", (teleport + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("x")
+            zeros = nodes.select("node", F.lit(0.0).alias("s"))
+            nxt = (
+                contrib.unionByName(zeros)
+                .groupBy("node")
+                .agg((teleport + F.lit(damping) * F.sum("s")).alias("x"))
             )
             done += 1
         nxt = store.put(nxt)
