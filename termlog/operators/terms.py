@@ -123,6 +123,25 @@ def preferred_first_to_top(tagged: DataFrame) -> DataFrame:
     )
 
 
+def term_dictionary_first_to_top(tagged: DataFrame) -> DataFrame:
+    """The dictionary with preferred flags under the first-to-reach-the-top-count
+    rule (see `preferred_first_to_top`); rows as in `term_dictionary`."""
+    counts = variant_counts(tagged)
+    pref = preferred_first_to_top(tagged).select(
+        "type",
+        F.col("preferred").alias("term"),
+        F.col("preferred_records").alias("records"),
+        F.lit(True).alias("is_preferred"),
+    )
+    joined = counts.join(pref, ["type", "term", "records"], "left")
+    return joined.select(
+        F.coalesce(F.col("is_preferred"), F.lit(False)).alias("preferred"),
+        F.col("term").alias("origin"),
+        "type",
+        "normalized",
+    )
+
+
 def tie_clusters(counts: DataFrame) -> DataFrame:
     """Clusters whose top count is shared by two or more spellings, with the
     tied spellings sorted in binary order."""

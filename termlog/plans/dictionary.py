@@ -11,19 +11,28 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from termlog.operators.index import bulk_lines
-from termlog.operators.terms import term_dictionary, variant_counts
+from termlog.operators.terms import term_dictionary, term_dictionary_first_to_top, variant_counts
 from termlog.sinks.files import write_ndjson_pairs
 from termlog.sources.terms import read_tagged
 
 
-def build_term_index(spark: SparkSession, paths, output: str) -> int:
+def build_term_index(spark: SparkSession, paths, output: str, rule: str = "most_records") -> int:
     """Write one search document per distinct spelling of the term files at
     `paths` as bulk-load files under `output`; return the document count.
 
+    rule='most_records' prefers the most frequent spelling, ties to the
+    smallest in byte order; rule='first_to_top' breaks ties by the spelling
+    that reached the top count first in record order (file path, then id).
     Document ids derive from (type, origin), so reruns overwrite instead of
     duplicating when the files are loaded into the index.
     """
-    dictionary = term_dictionary(variant_counts(read_tagged(spark, paths)))
+    tagged = read_tagged(spark, paths)
+    if rule == "most_records":
+        dictionary = term_dictionary(variant_counts(tagged))
+    elif rule == "first_to_top":
+        dictionary = term_dictionary_first_to_top(tagged)
+    else:
+        raise ValueError(f"unknown rule {rule!r}")
     lines = bulk_lines(dictionary)
     write_ndjson_pairs(lines, output)
     return spark.read.text(output).count() // 2

@@ -145,3 +145,13 @@ def test_upsert_is_idempotent(spark):
     b = bulk_lines(dictionary.withColumn("origin", F.lit("tab\there é")))
     src = json.loads(b.first().source)
     assert src["origin"] == "tab\there é"
+
+
+def test_first_to_top_rule_for_the_job(spark):
+    from termlog.operators.terms import term_dictionary_first_to_top
+
+    # records in id order: Go go go Go; 'go' reaches two records first
+    rows = [("1", "Go", "skill", "f"), ("2", "go", "skill", "f"), ("3", "go", "skill", "f"), ("4", "Go", "skill", "f")]
+    df = spark.createDataFrame(rows, "id string, term string, type string, source_path string")
+    got = {(r.origin, r.preferred) for r in term_dictionary_first_to_top(df).collect()}
+    assert got == {("go", True), ("Go", False)}
