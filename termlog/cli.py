@@ -1,6 +1,6 @@
 """Command line for the two jobs.
 
-    spark-submit -m termlog.cli dictionary <out> <term file>...
+    spark-submit -m termlog.cli dictionary <out> <term file>... [--rule most_records|first_to_top]
     spark-submit -m termlog.cli archive <cells parquet> <output> <start_ms> <end_ms> <prefixes>
         [--rejects <folder>] [--layout bare|hive] [--tz ZONE] [--on-error drop|fail]
         [--null-token TEXT] [--escape] [--cell-window LO_MS HI_MS]
@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     d = sub.add_parser("dictionary", help="term files to search bulk-load files")
     d.add_argument("output")
     d.add_argument("paths", nargs="+")
+    d.add_argument("--rule", choices=["most_records", "first_to_top"], default="most_records",
+                   help="how ties between equally frequent spellings are broken")
     a = sub.add_parser("archive", help="event cells to tab-separated archive folders")
     a.add_argument("cells")
     a.add_argument("args", nargs="*", help="output start_ms end_ms prefixes")
@@ -43,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"termlog-{ns.job}").getOrCreate()
     if ns.job == "dictionary":
-        n = build_term_index(spark, ns.paths, ns.output)
+        n = build_term_index(spark, ns.paths, ns.output, rule=ns.rule)
         print(json.dumps({"documents": n}))
     else:
         cells = spark.read.parquet(ns.cells)
