@@ -14,43 +14,60 @@ from pyspark.sql import functions as F
 from termlog.session import RoundStore, cut_lineage
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(node, component) for every node of an undirected graph; component is the
     smallest node of its connected component in the column's ordering.
 
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its label.
-    Isolated nodes must be given as self-edges (src == dst).
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond"): every round links nodes to the smallest
+    node they know of, so a chain of n nodes needs about log n rounds. Rounds go
+    on until the edges no longer change, which the method guarantees to happen;
+    the edges then form stars around each component's smallest node.
+    Isolated nodes must be given as self-edges (src == dst); edges with a null
+    end are ignored.
     """
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
+    store = RoundStore(edges.sparkSession, "components", keep=2)
+    known = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    store = RoundStore(edges.sparkSession, "components", keep=3)
-    both = cut_lineage(both)
-    labels = store.put(
-        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
-    )
-    for _ in range(max_rounds):
-        cand = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label"
-        )
-        step = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label")
-        )
-        jumped = store.put(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+    given = cut_lineage(known.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    stars = given.where(F.col("a") > F.col("b"))
+    before = None
+    while True:
+        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before or now[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        before = now
+        either_way = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = stars.join(_smallest(either_way, "b"), "b").select("a", F.col("smallest").alias("b"))
+        small = large.join(_smallest(large, "a"), "a")
+        stars = store.put(
+            small.select(F.inline(F.array(
+                F.struct(F.col("a"), F.col("smallest").alias("b")),
+                F.struct(F.col("b").alias("a"), F.col("smallest").alias("b")),
+            ))).where(F.col("a") > F.col("b")).distinct()
+        )
+    roots = given.select(F.col("b").alias("node"), F.col("b").alias("component"))
+    return (
+        stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        .unionByName(roots)
+        .groupBy("node")
+        .agg(F.min("component").alias("component"))
+    )
+
+
+def _smallest(pairs: DataFrame, name: str) -> DataFrame:
+    """(`name`, smallest) of each first end in `pairs`: the least of it and its neighbours.
+
+    Grouping also by a digest of the key changes no group, but it leaves the join
+    that follows a shuffle of its own, whose large partitions (a node with very
+    many edges) adaptive execution can then split.
+    """
+    return (
+        pairs.groupBy(F.col("a").alias(name), F.xxhash64("a").alias("_digest"))
+        .agg(F.min("b").alias("_least"))
+        .select(name, F.least(name, "_least").alias("smallest"))
+    )
 
 
 def pagerank(
@@ -112,5 +129,7 @@ def pagerank(
         x = nxt
         if diff is not None and diff < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle within {max_rounds} rounds; raise max_rounds or tol")
     total = x.select(F.sum("x")).scalar()
     return x.select("node", (F.col("x") / total).alias("rank"))
