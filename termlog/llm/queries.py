@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termlog.llm.exact_dedup import exact_duplicates
+from termlog.llm.mixing import mix_sources
+from termlog.llm.packing import pack_documents
+from termlog.llm.pairwise_quality import pairwise_quality
 from termlog.llm.simhash import near_duplicates
 
 
@@ -12,6 +16,17 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def held_out():
+    """A third of the documents, by a hash of the id, whose labels no model may see."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to read how often and where, for sources mixed to 90 % of the greatest evenness."""
+    mixed = mix_sources(documents(spark, tables_dir), min_evenness=0.9, max_passes=4.0)
+    return mixed.select("doc_id", "source", "mix_weight", "mix_pass", "mix_position")
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, up to two differing bits."""
     return near_duplicates(documents(spark, tables_dir), shingle_words=3, max_bits=2)
@@ -20,3 +35,15 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts, the copy that stays, and the text's SHA-256."""
     return exact_duplicates(documents(spark, tables_dir), digest_all=True)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learnt from labels outside the held-out third."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out())
+    scores = pairwise_quality(documents(spark, tables_dir), labels)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of up to 2048 tokens."""
+    return pack_documents(documents(spark, tables_dir))
