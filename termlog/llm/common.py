@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,42 @@ def same_key_digest(*keys: str) -> Column:
 def split_words(text: str | None) -> list[bytes]:
     """The words of a text in UTF-8: `bytes.split` parts at just the blanks above."""
     return text.encode("utf-8", "surrogatepass").split() if text else []
+
+
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """One 64-bit hash per word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of `size` consecutive items, given the items' hashes.
+
+    Runs double in length while they fit; the last step joins two that overlap.
+    """
+    length = 1
+    while length < size and len(hashes):
+        step = min(length, size - length)
+        left, right = hashes[:-step], hashes[step:]
+        joined = left * np.uint64(0x9E3779B97F4A7C15) + (right ^ (right >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        hashes = (joined ^ (joined >> np.uint64(29))) * np.uint64(0x165667B19E3779F9)
+        hashes ^= hashes >> np.uint64(32)
+        length += step
+    return hashes
+
+
+def sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
+    """The minimum or maximum of each run of `size` consecutive values."""
+    length = 1
+    while length < size and len(values):
+        step = min(length, size - length)
+        values = best(values[:-step], values[step:])
+        length += step
+    return values
+
+
+def covered(starts: np.ndarray, size: int, total: int) -> np.ndarray:
+    """Which of `total` places lie in a run of `size` that begins at one of `starts`."""
+    change = np.zeros(total + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, np.minimum(starts + size, total), -1)
+    return np.cumsum(change[:-1]) > 0

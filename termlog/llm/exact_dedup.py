@@ -20,7 +20,7 @@ def exact_duplicates(
     prefix_chars: int = 256,
     digest_all: bool = False,
 ) -> DataFrame:
-    """One row per document: id, keep_id, group_size, kept, text_sha256.
+    """One row per document: id, keep_id, group_size, kept, text_sha256, n_rows.
 
     Texts are equal when they are identical after normalising blanks. Groups are
     refined in three steps: by length, by a hash of the first `prefix_chars`
@@ -31,13 +31,14 @@ def exact_duplicates(
     Of equal texts the smallest id stays. A null text counts as empty. A row that
     repeats another's id and text is the same document and appears once. Rows
     with a null id form one document per text, which stays only if no equal text
-    has an id. No rows give no rows.
+    has an id. `n_rows` counts the rows of a compared document, and is 1 for others.
+    No rows give no rows.
     """
     texts = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body")).select(
         "id", "body", F.length("body").alias("length"), F.xxhash64(F.left("body", F.lit(prefix_chars))).alias("prefix")
     )
     sizes = stored(texts.select("length", "prefix"), "text-sizes")
-    lengths = sizes.groupBy("length", same_key_digest("length")).count().where("count > 1").select("length")
+    lengths = stored(sizes.groupBy("length").count().where("count > 1").select("length"), "text-lengths")
     prefixes = (
         sizes.join(lengths, "length", "left_semi")
         .groupBy("length", "prefix").count().where("count > 1")
@@ -52,13 +53,13 @@ def exact_duplicates(
 
     alone = found.where(~F.col("again")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "text_sha256",
+        F.lit(True).alias("kept"), "text_sha256", F.lit(1).cast("long").alias("n_rows"),
     )
-    documents = found.where("again").select("id", "text_sha256").distinct()
+    documents = found.where("again").groupBy("id", "text_sha256").agg(F.count("*").alias("n_rows"))
     groups = documents.groupBy("text_sha256", same_key_digest("text_sha256")).agg(
         F.min("id").alias("keep_id"), F.count("*").alias("group_size")
     )
     shared = documents.join(groups, "text_sha256").select(
-        "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+        "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", "n_rows"
     )
     return alone.unionByName(shared).withColumnRenamed("id", id_col)

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlog.llm.exact_dedup import exact_duplicates
+from termlog.llm.line_frequency import line_quality
 from termlog.llm.mixing import mix_sources
 from termlog.llm.packing import pack_documents
 from termlog.llm.pairwise_quality import pairwise_quality
+from termlog.llm.private_data import find_private_data
+from termlog.llm.repeated_windows import remove_repeated_windows
 from termlog.llm.simhash import near_duplicates
+from termlog.llm.url_rules import filter_urls
+
+#: Sites to block or allow; the longest rule that fits a URL decides.
+LISTED_SITES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +54,24 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of up to 2048 tokens."""
     return pack_documents(documents(spark, tables_dir))
+
+
+def line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts and the verdict on every document; each source is a host."""
+    return line_quality(documents(spark, tables_dir), host_col="source")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's host, path, the listed rule that fits and the verdict."""
+    return filter_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), LISTED_SITES)
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return find_private_data(documents(spark, tables_dir))
+
+
+def without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document earlier documents have too, in windows of 13 words, and a digest of the rest."""
+    cut = remove_repeated_windows(documents(spark, tables_dir), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
