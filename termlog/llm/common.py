@@ -30,9 +30,10 @@ def same_key_digest(*keys: str) -> Column:
     """A further grouping column that changes no group.
 
     After `groupBy(key, same_key_digest(key))` a join on `key` gets a shuffle of
-    its own on both sides, so adaptive execution can split a hot key's rows.
+    its own on both sides, so adaptive execution can split a hot key's rows. One
+    bit is enough, and costs next to nothing to shuffle.
     """
-    return F.xxhash64(*keys).alias("_digest")
+    return (F.xxhash64(*keys) < 0).alias("_digest")
 
 
 def split_words(text: str | None) -> list[bytes]:

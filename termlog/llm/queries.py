@@ -11,6 +11,7 @@ from termlog.llm.mixing import mix_sources
 from termlog.llm.packing import pack_documents
 from termlog.llm.pairwise_quality import pairwise_quality
 from termlog.llm.private_data import find_private_data
+from termlog.llm.repeated_bytes import remove_repeated_bytes
 from termlog.llm.repeated_windows import remove_repeated_windows
 from termlog.llm.simhash import near_duplicates
 from termlog.llm.url_rules import filter_urls
@@ -75,3 +76,9 @@ def without_repeated_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document earlier documents have too, in windows of 13 words, and a digest of the rest."""
     cut = remove_repeated_windows(documents(spark, tables_dir), window=13)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document occurs earlier, in strings of 100 bytes, and a digest of the rest."""
+    cut = remove_repeated_bytes(documents(spark, tables_dir), window=100)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

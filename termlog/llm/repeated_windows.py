@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,34 +44,26 @@ def name_rows(ids: pa.Array, found: Iterator[tuple[int, np.ndarray]], at_once: i
 
 
 def shared_names(names: DataFrame, later_only: bool) -> DataFrame:
-    """(id, names): each document's names that another document has; if `later_only`, one with a smaller id."""
-    owners = (
-        names.groupBy("name", same_key_digest("name")).agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").select("name", "first")
-    )
-    found = names.join(owners, "name")
-    return (found.where("first < id") if later_only else found).groupBy("id").agg(F.collect_list("name").alias("names"))
-
-
-def remove_repeated_windows(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    window: int = 13,
-    first_length: int = 7,
+    """(id, names): each document's names that occur again; if `later_only`, those a smaller id has too."""
+    groups = names.groupBy("name", same_key_digest("name"))
+    if later_only:
+        found = names.join(groups.agg(F.min("id").alias("first")), "name").where("first < id")
+    else:
+        found = names.join(groups.agg(F.count("*").alias("n")).where("n > 1").select("name"), "name", "left_semi")
+    return found.groupBy("id").agg(F.collect_list("name").alias("names"))
+
+
+def mark_repeats(
+    docs: DataFrame, id_col: str, text_col: str, pack: Callable[[str | None], bytes], items: Callable[[bytes], np.ndarray],
+    window: int, first_length: int,
 ) -> DataFrame:
-    """One row per document: id, n_words, n_removed, kept_text.
-
-    A word goes when a window of `window` words around it also starts in a document
-    with a smaller id. Levels find those windows: runs of `first_length` words that
-    occur in two documents are candidates, windows around them are compared at twice
-    that length, and so on up to the full window or until no candidate survives.
-    Only texts with candidates are read again. Windows are judged on the input, not
-    on what is left of it. `kept_text` has the remaining words joined by a space.
+    """(id, packed, names, copy): each text with the names of its windows that a smaller id has too.
 
-    A null text has no words. Rows with a null id neither lose words nor cause
-    others to. Repeated rows are repeated and do not count against each other. No
-    rows give no rows.
+    `pack` gives a text's content and `items` one hash for each unit of it. Runs of
+    `first_length` units that occur in two documents are candidates; windows around
+    them are compared at twice that length, and so on up to the full window or until
+    no candidate survives. Only texts with candidates are read again. `copy` marks
+    texts whose whole content a smaller id has; they need no names.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -78,17 +71,17 @@ def remove_repeated_windows(
     def first_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def names(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             for row, text in enumerate(texts):
-                words = split_words(text.as_py())
-                if len(words) >= window:
-                    yield row, window_names(word_hashes(words), min(first_length, window), window)
+                hashes = items(pack(text.as_py()))
+                if len(hashes) >= window:
+                    yield row, window_names(hashes, min(first_length, window), window)
 
         for batch in batches:
             yield from name_rows(batch.column(0), names(batch.column(1)))
 
     def next_names(length: int, following: int):
         def names(texts: pa.Array, shared: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-            for row, (words, known) in enumerate(zip(texts, shared)):
-                hashes = word_hashes(unpacked(words.as_py()))
+            for row, (packed, known) in enumerate(zip(texts, shared)):
+                hashes = items(unpacked(packed.as_py()))
                 alive = np.isin(window_names(hashes, length, window).view(np.int64), known.values.to_numpy())
                 yield row, window_names(hashes, following, window)[alive]
 
@@ -101,45 +94,88 @@ def remove_repeated_windows(
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            words = [split_words(text.as_py()) for text in batch.column(1)]
+            content = [pack(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, words), pa.int64()), pa.array([press.compress(b" ".join(w)) for w in words], pa.binary())],
-                names=["id", "n_words", "words"],
+                [batch.column(0), pa.array(map(press.compress, content), pa.binary()), pa.array(map(xxhash.xxh3_128_digest, content), pa.binary())],
+                names=["id", "packed", "same"],
             )
 
     names = rows.where("id is not null").mapInArrow(first_names, f"id {kind}, name long")
-    table = rows.mapInArrow(packed, f"id {kind}, n_words long, words binary")
-    length = min(first_length, window)
+    table = rows.mapInArrow(packed, f"id {kind}, packed binary, same binary")
+    known = stored(table.where("id is not null").select("id", "same"), "content-digests")
+    firsts = known.groupBy("same", same_key_digest("same")).agg(F.min("id").alias("first"))
+    copies = known.join(firsts, "same").where("first < id").select("id", F.lit(True).alias("copy")).distinct()
+    length, done = min(first_length, window), None
     while True:
-        found = shared_names(names, later_only=length == window)
-        table = stored(table.drop("names").join(found, "id", "left"), f"windows-of-{length}")
-        candidates = table.where("names is not null").select("id", "words", "names")
-        if length == window or candidates.isEmpty():
+        table = table.join(shared_names(names, later_only=length == window), "id", "left")
+        if done is None:
+            table = table.drop("same").join(copies, "id", "left")
+        table = stored(table, f"windows-of-{length}")
+        searched = F.col("names").isNotNull() & F.col("copy").isNull()
+        settled = table.where(~searched).withColumn("names", F.lit(None).cast("array<bigint>"))
+        done = settled if done is None else done.unionByName(settled)
+        table = table.where(searched)
+        if length == window or table.isEmpty():
             break
         following = min(2 * length, window)
-        names = candidates.mapInArrow(next_names(length, following), f"id {kind}, name long")
-        length = following
+        names = table.select("id", "packed", "names").mapInArrow(next_names(length, following), f"id {kind}, name long")
+        table, length = table.drop("names"), following
+    return done.unionByName(table).select("id", "packed", "names", "copy")
+
+
+def repeated_units(hashes: np.ndarray, window: int, names: pa.Scalar, copy: pa.Scalar) -> np.ndarray:
+    """Which units of a text lie in a window marked by `mark_repeats`."""
+    if copy.is_valid or not names.is_valid:
+        return np.full(len(hashes), copy.is_valid and len(hashes) >= window)
+    own = window_names(hashes, window, window).view(np.int64)
+    return covered(np.flatnonzero(np.isin(own, names.values.to_numpy())), window, len(hashes))
+
+
+def unpacked(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
+def joined_words(text: str | None) -> bytes:
+    return b" ".join(split_words(text))
+
+
+def hashes_of_words(joined: bytes) -> np.ndarray:
+    return word_hashes(joined.split())
+
+
+def remove_repeated_windows(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    window: int = 13,
+    first_length: int = 7,
+) -> DataFrame:
+    """One row per document: id, n_words, n_removed, kept_text.
+
+    A word goes when a window of `window` words around it also starts in a document
+    with a smaller id; `mark_repeats` finds those windows level by level. Windows
+    are judged on the input, not on what is left of it. `kept_text` has the
+    remaining words joined by a space.
+
+    A null text has no words. Rows with a null id neither lose words nor cause
+    others to. Repeated rows are repeated and do not count against each other. No
+    rows give no rows.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, kept = [], []
-            for words, names in zip(batch.column(2), batch.column(3)):
-                words = unpacked(words.as_py())
-                gone = np.zeros(len(words), bool)
-                if names.is_valid:
-                    own = window_names(word_hashes(words), window, window).view(np.int64)
-                    gone = covered(np.flatnonzero(np.isin(own, names.values.to_numpy())), window, len(words))
+            total, removed, kept = [], [], []
+            for packed, names, copy in zip(*batch.columns[1:]):
+                words = unpacked(packed.as_py()).split()
+                gone = repeated_units(word_hashes(words), window, names, copy)
+                total.append(len(words))
                 removed.append(int(gone.sum()))
                 kept.append(b" ".join(w for w, out in zip(words, gone.tolist()) if not out).decode("utf-8", "replace"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(removed, pa.int64()), pa.array(kept)],
+                [batch.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
                 names=[id_col, "n_words", "n_removed", "kept_text"],
             )
 
-    return table.select("id", "n_words", "words", "names").mapInArrow(
-        cut, f"`{id_col}` {kind}, n_words long, n_removed long, kept_text string"
-    )
-
-
-def unpacked(words: bytes) -> list[bytes]:
-    return zstandard.ZstdDecompressor().decompress(words).split()
+    marked = mark_repeats(docs, id_col, text_col, joined_words, hashes_of_words, window, first_length)
+    kind = marked.schema["id"].dataType.simpleString()
+    return marked.mapInArrow(cut, f"`{id_col}` {kind}, n_words long, n_removed long, kept_text string")
