@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--tz", help="zone of the folder dates (default UTC)")
     a.add_argument("--on-error", choices=["drop", "fail"], default="drop")
     a.add_argument("--null-token", default="null")
+    a.add_argument("--mode", choices=("fail", "append"), default="fail",
+                   help="what to do when the output already holds archive lines")
     a.add_argument("--escape", action="store_true", help="escape tabs and line breaks in values")
     a.add_argument("--cell-window", nargs=2, type=int, metavar=("LO_MS", "HI_MS"),
                    help="also restrict cell write times (off by default)")
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         cells = spark.read.parquet(ns.cells)
         counts = archive_logs(
             spark, cells, ns.args, rejects_path=ns.rejects, layout=ns.layout, tz=ns.tz,
-            on_error=ns.on_error, null_token=ns.null_token, escape=ns.escape,
+            on_error=ns.on_error, mode=ns.mode, null_token=ns.null_token, escape=ns.escape,
             cell_window=tuple(ns.cell_window) if ns.cell_window else None,
         )
         print(json.dumps(counts))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from termlog.functions.keys import decode_qualifier, decode_row_key, decode_utf8
 from termlog.functions.logtypes import ARCHIVED_TYPES, LogType
-from termlog.functions.times import local_date
+from termlog.functions.times import local_year_and_day
 from termlog.sources.cells import latest_log_cells
 
 ENVIRONMENT = "production"
@@ -42,15 +42,15 @@ def envelope_columns(environment: str = ENVIRONMENT, tz: str | None = None) -> l
     """The archive header columns, from decoded `k` and `q`. Year and day are
     those of the key time in UTC, or in zone `tz` when given."""
     key_ms = F.col("k.key_ms")
-    day = local_date(key_ms, tz)
+    year, day = local_year_and_day(key_ms, tz)
     return [
         F.lit(environment).alias("h_environment"),
         F.col("q.type").alias("h_type"),
         F.col("q.version").alias("h_version"),
         key_ms.alias("h_timestamp"),
         F.col("k.id").alias("h_id"),
-        F.year(day).alias("h_year"),
-        day.cast("string").alias("h_yearmonthday"),
+        year.alias("h_year"),
+        day.alias("h_yearmonthday"),
     ]
 
 

@@ -271,13 +271,12 @@ def clock_skew(http_with_ts: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitter_clients(http: DataFrame, share: float = 0.01, k: int = 399) -> DataFrame:
-    """Clients with at least `share` of all requests, estimated with a
-    Misra-Gries summary of k counters (error at most N/(k+1))."""
-    from termlog.operators.sketches import frequent_items
-
-    c = http.select(client_address().alias("client"))
-    fi = frequent_items(c, [], "client", k)
-    eps = 1.0 / (k + 1)
-    threshold = F.col("group_rows") * F.lit(share - eps)
-    return fi.where(F.col("estimate") >= threshold).select("client", F.col("estimate").alias("requests"))
+def heavy_hitter_clients(http: DataFrame, share: float = 0.01, tracked: int = 4096) -> DataFrame:
+    """Clients with at least `share` of all requests, from Spark's frequent-items
+    sketch of at most `tracked` clients."""
+    c = http.select(client_address().alias("client")).where(F.col("client").isNotNull())
+    top = c.agg(
+        F.expr(f"approx_top_k(client, {int(1 / share) + 1}, {tracked})").alias("top"), F.count("*").alias("requests")
+    )
+    found = top.select(F.inline("top"), (F.col("requests") * share).alias("least"))
+    return found.where(F.col("count") >= F.col("least")).select(F.col("item").alias("client"), F.col("count").alias("requests"))

@@ -89,21 +89,22 @@ def coverage_gaps(
     ok = merge_intervals(req.where(F.col("status") == "SUCCEEDED"), ["prefix"])
     # A merged interval covers a day when it contains the whole day; explode each
     # interval into the days it contains (clipped to the reported range).
-    lo_day = F.greatest(F.ceil(F.col("start_ms") / MS_PER_DAY), F.lit(0)).cast("int")
-    hi_day = (F.floor(F.col("end_ms") / MS_PER_DAY) - 1).cast("int")
+    # Days stay 64-bit until they are clipped: bounds can be any 64-bit number.
+    lo_day = F.greatest(F.ceil(F.col("start_ms") / MS_PER_DAY), F.lit(0))
+    hi_day = F.floor(F.col("end_ms") / MS_PER_DAY) - 1
     first_i = F.unix_date(F.to_date(F.lit(first_day)))
     last_i = F.unix_date(F.to_date(F.lit(last_day)))
     covered = (
         ok.select("prefix", F.greatest(lo_day, first_i).alias("a"), F.least(hi_day, last_i).alias("b"))
         .where(F.col("a") <= F.col("b"))
         .select("prefix", F.explode(F.sequence("a", "b")).alias("d"))
-        .select("prefix", F.date_from_unix_date("d").alias("day"))
+        .select("prefix", F.date_from_unix_date(F.col("d").cast("int")).alias("day"))
     )
     gaps = days.join(covered, ["prefix", "day"], "left_anti")
 
     # Requests overlapping a day: explode each window into its days in range.
-    ov_lo = F.floor(F.col("start_ms") / MS_PER_DAY).cast("int")
-    ov_hi = F.floor((F.col("end_ms") - 1) / MS_PER_DAY).cast("int")
+    ov_lo = F.floor(F.col("start_ms") / MS_PER_DAY)
+    ov_hi = F.floor((F.col("end_ms") - 1) / MS_PER_DAY)
     overlapping = (
         req.where(F.col("end_ms") > F.col("start_ms"))
         .select(
@@ -112,7 +113,7 @@ def coverage_gaps(
         )
         .where(F.col("a") <= F.col("b"))
         .select("prefix", "run_id", "status", "submitted_at", F.explode(F.sequence("a", "b")).alias("d"))
-        .select("prefix", F.date_from_unix_date("d").alias("day"), "run_id", "status", "submitted_at")
+        .select("prefix", F.date_from_unix_date(F.col("d").cast("int")).alias("day"), "run_id", "status", "submitted_at")
     )
     last = overlapping.groupBy("prefix", "day").agg(
         F.max_by("status", F.struct("submitted_at", "run_id")).alias("last_status")
@@ -142,7 +143,7 @@ def wanted_events(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: i
 
 
 def days_to_rerun(valid_runs: DataFrame) -> DataFrame:
-    """(output, prefix, day) whose requested time is not all inside finished
+    """(output, day, prefix, asked) whose requested time is not all inside finished
     successful windows of that output and prefix.
 
     Each valid request window is cut into day pieces; a piece is satisfied when
@@ -167,7 +168,11 @@ def days_to_rerun(valid_runs: DataFrame) -> DataFrame:
         (F.col("ok_start") <= F.col("p_start")) & (F.col("ok_end") >= F.col("p_end"))
     ).select("output", "prefix", "day", "p_start", "p_end")
     open_pieces = pieces.join(covered, ["output", "prefix", "day", "p_start", "p_end"], "left_anti")
-    return open_pieces.select("output", "prefix", "day").distinct()
+    # what is asked of each day, so that a later request for more shows as a change
+    asked = pieces.distinct().groupBy("output", "day").agg(
+        F.bit_xor(F.xxhash64("prefix", "p_start", "p_end")).alias("asked")
+    )
+    return open_pieces.select("output", "prefix", "day").distinct().join(asked, ["output", "day"])
 
 
 def rerun_archive(
@@ -184,16 +189,17 @@ def rerun_archive(
     event of that day and output, whatever request asked for it, once. The
     folders go under `target_root(output)`, a fresh root the caller names, so
     partial files of stopped runs are superseded without touching them. Each
-    (output, day) written is recorded in `outcome_log`; days already recorded
-    there are skipped, so running again changes nothing.
+    (output, day) written is recorded in `outcome_log` with a digest of all that
+    is asked of that day; a day recorded with the same digest is skipped, so running
+    again changes nothing, and a day of which more is asked later is written anew.
     """
     from termlog.plans.archive import PARTITION_COLUMNS
     from termlog.sinks.files import write_bare_partitioned
 
-    todo = days_to_rerun(valid_runs).select("output", "day").distinct()
+    todo = days_to_rerun(valid_runs).select("output", "day", "asked").distinct()
     try:
-        done = spark.read.parquet(outcome_log).where(F.col("status") == "SUCCEEDED").select("output", "day")
-        todo = todo.join(done, ["output", "day"], "left_anti")
+        done = spark.read.parquet(outcome_log).where(F.col("status") == "SUCCEEDED").select("output", "day", "asked")
+        todo = todo.join(done, ["output", "day", "asked"], "left_anti")
     except Exception as e:
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
@@ -216,6 +222,7 @@ def rerun_archive(
             .select(
                 F.lit(output).alias("output"),
                 "day",
+                "asked",
                 F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                 F.lit(target).alias("target"),
                 F.lit("SUCCEEDED").alias("status"),

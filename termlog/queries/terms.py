@@ -247,17 +247,14 @@ def typo_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return components(T.cluster_summary(counts(spark, tables_dir)))
 
 
-def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 20, counters: int = 999) -> DataFrame:
-    """About the twenty most frequent clusters per type, in bounded memory."""
-    from termlog.operators.http import top_k_per_group
-    from termlog.operators.sketches import frequent_items
-
+def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 20, tracked: int = 8192) -> DataFrame:
+    """About the twenty most frequent clusters per type, from Spark's frequent-items
+    sketch of at most `tracked` clusters per type."""
     rows = tagged(spark, tables_dir).where(F.col("term").isNotNull()).select(
         "type", normalize_term("term").alias("normalized")
     )
-    fi = frequent_items(rows, ["type"], "normalized", counters)
-    top = top_k_per_group(fi, ["type"], [F.desc("estimate"), F.asc("normalized")], k)
-    return top.select("type", "normalized", F.col("estimate").alias("records"))
+    top = rows.groupBy("type").agg(F.expr(f"approx_top_k(normalized, {k}, {tracked})").alias("top"))
+    return top.select("type", F.inline("top")).select("type", F.col("item").alias("normalized"), F.col("count").alias("records"))
 
 
 def approx_distinct_spellings(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -56,7 +56,8 @@ def write_bare_partitioned(
     """Write `value_col` as text lines under `root`, one folder level per
     partition column. Returns the leaf folders written, relative to root.
 
-    layout='hive' keeps Spark's `name=value` folders and skips the moves.
+    layout='hive' lets Spark write its `name=value` folders right under `root`,
+    without any moves, and returns all leaf folders there.
     Files of a run get unique names, so runs that share a leaf folder add to it.
     """
     spark = df.sparkSession
@@ -65,9 +66,10 @@ def write_bare_partitioned(
     # Rebalance lets adaptive execution split a hot folder over several tasks and
     # merge tiny ones, instead of one task per folder.
     out = out.hint("rebalance", *partition_cols)
-    out.write.mode("errorifexists").option("lineSep", "\n").partitionBy(*partition_cols).text(staging)
     if layout == "hive":
-        return _list_leaves(spark, staging, len(partition_cols))
+        out.write.mode("append").option("lineSep", "\n").partitionBy(*partition_cols).text(root)
+        return _list_leaves(spark, root, len(partition_cols))
+    out.write.mode("errorifexists").option("lineSep", "\n").partitionBy(*partition_cols).text(staging)
     fs, staging_path, jvm = _fs(spark, staging)
     leaves = _list_leaves(spark, staging, len(partition_cols))
     written = []
@@ -89,6 +91,18 @@ def write_bare_partitioned(
     return written
 
 
+def holds_lines(spark: SparkSession, root: str) -> bool:
+    """Whether any folder under `root` holds a file that is not hidden."""
+    fs, root_path, _ = _fs(spark, root)
+    level = [root_path] if fs.exists(root_path) else []
+    while level:
+        below = [st for p in level for st in fs.listStatus(p) if st.getPath().getName()[0] not in "_."]
+        if any(st.isFile() for st in below):
+            return True
+        level = [st.getPath() for st in below]
+    return False
+
+
 def _list_leaves(spark: SparkSession, root: str, depth: int) -> list[str]:
     fs, root_path, _ = _fs(spark, root)
     level = [("", root_path)]
@@ -96,8 +110,8 @@ def _list_leaves(spark: SparkSession, root: str, depth: int) -> list[str]:
         nxt = []
         for rel, p in level:
             for st in fs.listStatus(p):
-                if st.isDirectory():
-                    name = st.getPath().getName()
+                name = st.getPath().getName()
+                if st.isDirectory() and name[0] not in "_.":
                     nxt.append((f"{rel}/{name}" if rel else name, st.getPath()))
         level = nxt
     return [rel for rel, _ in level]

@@ -21,6 +21,7 @@ from termlog.operators.http import status_class, visits
 from termlog.operators.syslog import is_error
 from termlog.operators.terms import term_dictionary, variant_counts
 from termlog.plans.archive import archive_rows, parse_archive_args, reject_rows
+from termlog.session import cut_lineage
 from termlog.sources.cells import dedupe_cells, log_cells, salted_prefix_scan
 from termlog.sources.terms import tag_entries
 from termlog.streaming.cells import (
@@ -188,12 +189,18 @@ def start_session_windows(cells: DataFrame, root: str, trigger: dict, buckets: i
             return
         hours = wanted.select("key_day").distinct()
         # cells already stored under the batch's row keys: their cookies may lose requests
-        before = store.read(hours).join(wanted.select("rowkey").distinct(), "rowkey", "left_semi") if _exists(spark, store.path) else None
+        before = None
+        if _exists(spark, store.path):
+            before = cut_lineage(store.read(hours).join(wanted.select("rowkey").distinct(), "rowkey", "left_semi"))
         store.append(wanted)
-        touched_cells = wanted.drop("key_day") if before is None else wanted.drop("key_day").unionByName(before.drop("key_day"))
-        cookies = flatten(log_events(touched_cells), HTTP_ACCESS, qualifier=HTTP_QUALIFIER).select(
-            bucket().alias("bucket")
-        ).where(F.col("bucket").isNotNull()).distinct()
+
+        def cookie_buckets(cells_of: DataFrame) -> DataFrame:
+            events = flatten(log_events(cells_of.drop("key_day")), HTTP_ACCESS, qualifier=HTTP_QUALIFIER)
+            return events.select(bucket().alias("bucket")).where(F.col("bucket").isNotNull())
+
+        # a newer version may name another cookie, so both versions' cookies are touched
+        cookies = cookie_buckets(wanted)
+        cookies = cookies.distinct() if before is None else cookies.union(cookie_buckets(before)).distinct()
         http = flattened_log(store.read().drop("key_day"), HTTP_ACCESS, HTTP_QUALIFIER)
         http = http.where((F.col("jsessionid") != "") & F.col("jsessionid").isNotNull()).withColumn("bucket", bucket())
         http = http.join(F.broadcast(cookies), "bucket", "left_semi")
@@ -223,9 +230,10 @@ def start_term_dictionary(records: DataFrame, root: str, trigger: dict, buckets:
         t = t.withColumn("bucket", F.pmod(F.xxhash64("type", normalize_term("term")), F.lit(buckets)).cast("int"))
         if t.isEmpty():
             return
-        store.append(t)
+        # records are counted, so a batch that is replayed after a stop replaces its rows
+        t.write.mode("overwrite").partitionBy("bucket").parquet(f"{store.path}/batch={batch_id}")
         touched = t.select("bucket").distinct()
-        rows = store.read(touched)
+        rows = store.read(touched).drop("batch")
         d = term_dictionary(variant_counts(rows)).withColumn(
             "bucket", F.pmod(F.xxhash64("type", "normalized"), F.lit(buckets)).cast("int")
         )
@@ -236,9 +244,11 @@ def start_term_dictionary(records: DataFrame, root: str, trigger: dict, buckets:
             ).where(F.col("was").isNull() | (F.col("was") != F.col("preferred")))
         else:
             changed = d
-        changed.select("preferred", "origin", "type", "normalized", F.lit(batch_id).alias("batch_id")).write.mode(
-            "append"
-        ).parquet(f"{root}/changes")
+        # written before the result is replaced: once complete, a replay must not redo it
+        if not _exists(spark, f"{root}/changes/batch_id={batch_id}/_SUCCESS"):
+            changed.select("preferred", "origin", "type", "normalized").write.mode("overwrite").parquet(
+                f"{root}/changes/batch_id={batch_id}"
+            )
         replace_partitions(with_placeholders(d, touched, "bucket"), result, "bucket")
 
     return _start(records, root, trigger, write)
