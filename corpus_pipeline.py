@@ -23,8 +23,13 @@ from termlog.llm.simhash import near_duplicates
 
 
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """The rows of `docs` whose doc_id is not among those of `gone`."""
-    return docs.join(stored(gone.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs` whose doc_id is not among those of `gone`.
+
+    The ids grow with the documents, so they are never broadcast; texts stream past
+    a hash table of ids instead of being sorted.
+    """
+    ids = stored(gone.select("doc_id").distinct(), "dropped").hint("shuffle_hash")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
