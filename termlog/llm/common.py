@@ -14,16 +14,26 @@ from termlog.session import scratch_dir
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = r"[\x20\x09-\x0D]+"
 
+#: Spark's setting to remove shuffle files at the end of a query.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write `df` under the shared checkpoint folder and read it back.
 
     Later steps then read one fixed set of rows whatever executor is lost, and
-    Spark plans them with the table's true size.
+    Spark plans them with the table's true size. Nothing reads the write's shuffle
+    files again, so Spark removes them when it ends.
     """
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def same_key_digest(*keys: str) -> Column:
