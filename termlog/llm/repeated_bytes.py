@@ -1,15 +1,22 @@
-"""Removal of byte strings that occur earlier in the corpus."""
+"""Removal of byte strings that occur earlier in the corpus.
+
+A document's strings are compared in stretches: neighbouring strings that share
+their least run of a few bytes. Copied passages consist of equal stretches but for
+their two ends, so single strings are compared only there.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termlog.llm.common import covered
-from termlog.llm.repeated_windows import mark_repeats, repeated_units, unpacked, window_names
+from termlog.llm.common import covered, same_key_digest, stored, window_hashes
+from termlog.llm.repeated_windows import name_rows, shared_names, unpacked, window_names, with_candidates
 
 BYTE_HASHES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -22,37 +29,91 @@ def hashes_of_bytes(text: bytes) -> np.ndarray:
     return BYTE_HASHES[np.frombuffer(text, np.uint8)]
 
 
+def among(values: np.ndarray, known: pa.Scalar) -> np.ndarray:
+    """Which hashes are in a list column's value; none if that is null or empty."""
+    if not known.is_valid or not len(known.values):
+        return np.zeros(len(values), bool)
+    return np.isin(values.view(np.int64), known.values.to_numpy())
+
+
+def stretches(hashes: np.ndarray, strings: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring strings with one name: (names, digests, sizes in strings).
+
+    `strings` has the hash of each string of `window` bytes. At most `window` of them
+    make a stretch, so its first and last string together hold all its bytes.
+    """
+    names = window_names(hashes, length, window)
+    first = np.flatnonzero(np.diff(names, prepend=~names[:1]))
+    parts = -(-np.diff(first, append=len(names)) // window)
+    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    first = np.repeat(first, parts) + window * within
+    sizes = np.diff(first, append=len(names))
+    ends = strings[first + sizes - 1]
+    digests = strings[first] * np.uint64(0x9E3779B97F4A7C15) + (ends ^ (ends >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return names[first], digests + sizes.astype(np.uint64), sizes
+
+
 def remove_repeated_bytes(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
     window: int = 100,
-    first_length: int = 32,
+    run: int = 32,
 ) -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans, kept.
 
     A byte of the UTF-8 text goes when a string of `window` bytes around it also
     starts earlier: in a document with a smaller id, or before it in the same one.
     Strings may overlap, never cross documents, and are judged on the input.
-    `n_spans` counts the removed runs; `kept` has the remaining bytes.
+    `n_spans` counts the removed runs; `kept` has the remaining bytes. Candidates
+    are strings whose least run of `run` bytes occurs in two documents.
 
     A null text is empty. Rows with a null id lose only what they repeat of
     themselves and cause no others to lose anything. Repeated rows are repeated and
     do not count against each other. No rows give no rows.
     """
+    run = min(run, window)
+
+    def shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for packed, known in zip(*batch.columns[1:]):
+                hashes = hashes_of_bytes(unpacked(packed.as_py()))
+                names, digests, _ = stretches(hashes, window_hashes(hashes, window), run, window)
+                digests, one_each = np.unique(digests, return_index=True)
+                names = names[one_each].view(np.int64)
+                shared = np.isin(names, known.values.to_numpy())
+                found.append((names[shared], digests[shared].view(np.int64)))
+            if found:
+                ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(names) for names, _ in found])))
+                columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
+                yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "name", "stretch"])
+
+    def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def of(texts: pa.Array, open_ones: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+            for i, (packed, known) in enumerate(zip(texts, open_ones)):
+                hashes = hashes_of_bytes(unpacked(packed.as_py()))
+                strings = window_hashes(hashes, window)
+                _, digests, sizes = stretches(hashes, strings, run, window)
+                yield i, strings[np.repeat(among(digests, known), sizes)]
+
+        for batch in batches:
+            yield from name_rows(batch.column(0), of(batch.column(1), batch.column(2)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total, removed, spans, kept = [], [], [], []
-            for packed, names, copy in zip(*batch.columns[1:]):
+            for packed, copy, gone_stretches, gone_strings in zip(*batch.columns[1:]):
                 text = np.frombuffer(unpacked(packed.as_py()), np.uint8)
-                hashes = BYTE_HASHES[text]
-                gone = repeated_units(hashes, window, names, copy)
-                if len(text) > window:
-                    own = window_names(hashes, window, window)
-                    again = np.ones(len(own), bool)
-                    again[np.unique(own, return_index=True)[1]] = False
-                    gone |= covered(np.flatnonzero(again), window, len(text))
+                gone = np.full(len(text), copy.is_valid and len(text) >= window)
+                if len(text) >= window and not copy.is_valid:
+                    hashes = BYTE_HASHES[text]
+                    strings = window_hashes(hashes, window)
+                    again = pd.Series(strings).duplicated().to_numpy() | among(strings, gone_strings)
+                    if gone_stretches.is_valid and len(gone_stretches.values):
+                        _, digests, sizes = stretches(hashes, strings, run, window)
+                        again = again | np.repeat(among(digests, gone_stretches), sizes)
+                    gone = covered(np.flatnonzero(again), window, len(text))
                 total.append(len(text))
                 removed.append(int(gone.sum()))
                 spans.append(int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1)))
@@ -62,6 +123,21 @@ def remove_repeated_bytes(
                 [batch.column(0), *columns, pa.array(kept, pa.binary())], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    marked = mark_repeats(docs, id_col, text_col, content, hashes_of_bytes, window, first_length)
-    kind = marked.schema["id"].dataType.simpleString()
-    return marked.mapInArrow(cut, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    table = with_candidates(docs, id_col, text_col, content, hashes_of_bytes, window, run)
+    kind = table.schema["id"].dataType.simpleString()
+    searched = table.where("names is not null and copy is null").select("id", "packed", "names")
+    found = stored(searched.mapInArrow(shared_stretches, f"id {kind}, name long, stretch long"), "stretches")
+    firsts = found.groupBy("stretch", same_key_digest("stretch")).agg(F.min("id").alias("first")).drop("_digest")
+    # A stretch that no smaller id has can still share strings with others of its name.
+    several = found.groupBy("name", same_key_digest("name")).agg((F.min("stretch") < F.max("stretch")).alias("several")).where("several")
+    judged = found.join(firsts, "stretch").join(several.select("name", "several"), "name", "left")
+    lists = judged.groupBy("id").agg(
+        F.collect_list(F.when(F.col("first") < F.col("id"), F.col("stretch"))).alias("gone"),
+        F.collect_list(F.when((F.col("first") == F.col("id")) & F.col("several"), F.col("stretch"))).alias("open"),
+    )
+    table = stored(table.drop("names").join(lists, "id", "left"), "judged-stretches")
+    strings = table.where("size(open) > 0 and copy is null").select("id", "packed", "open").mapInArrow(open_strings, f"id {kind}, name long")
+    marked = table.drop("open").join(shared_names(stored(strings, "open-strings"), later_only=True), "id", "left")
+    return marked.select("id", "packed", "copy", "gone", "names").mapInArrow(
+        cut, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+    )

@@ -53,17 +53,14 @@ def shared_names(names: DataFrame, later_only: bool) -> DataFrame:
     return found.groupBy("id").agg(F.collect_list("name").alias("names"))
 
 
-def mark_repeats(
+def with_candidates(
     docs: DataFrame, id_col: str, text_col: str, pack: Callable[[str | None], bytes], items: Callable[[bytes], np.ndarray],
-    window: int, first_length: int,
+    window: int, length: int,
 ) -> DataFrame:
-    """(id, packed, names, copy): each text with the names of its windows that a smaller id has too.
+    """(id, packed, names, copy): each text with the names of its windows, by runs of `length` units, that occur again.
 
-    `pack` gives a text's content and `items` one hash for each unit of it. Runs of
-    `first_length` units that occur in two documents are candidates; windows around
-    them are compared at twice that length, and so on up to the full window or until
-    no candidate survives. Only texts with candidates are read again. `copy` marks
-    texts whose whole content a smaller id has; they need no names.
+    `pack` gives a text's content and `items` one hash for each unit of it. `copy`
+    marks texts whose whole content a smaller id has.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -73,24 +70,11 @@ def mark_repeats(
             for row, text in enumerate(texts):
                 hashes = items(pack(text.as_py()))
                 if len(hashes) >= window:
-                    yield row, window_names(hashes, min(first_length, window), window)
+                    yield row, window_names(hashes, length, window)
 
         for batch in batches:
             yield from name_rows(batch.column(0), names(batch.column(1)))
 
-    def next_names(length: int, following: int):
-        def names(texts: pa.Array, shared: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-            for row, (packed, known) in enumerate(zip(texts, shared)):
-                hashes = items(unpacked(packed.as_py()))
-                alive = np.isin(window_names(hashes, length, window).view(np.int64), known.values.to_numpy())
-                yield row, window_names(hashes, following, window)[alive]
-
-        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from name_rows(batch.column(0), names(batch.column(1), batch.column(2)))
-
-        return of
-
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
         for batch in batches:
@@ -105,22 +89,49 @@ def mark_repeats(
     known = stored(table.where("id is not null").select("id", "same"), "content-digests")
     firsts = known.groupBy("same", same_key_digest("same")).agg(F.min("id").alias("first"))
     copies = known.join(firsts, "same").where("first < id").select("id", F.lit(True).alias("copy")).distinct()
+    table = table.join(shared_names(names, later_only=length == window), "id", "left").drop("same")
+    return stored(table.join(copies, "id", "left"), f"windows-of-{length}")
+
+
+def mark_repeats(
+    docs: DataFrame, id_col: str, text_col: str, pack: Callable[[str | None], bytes], items: Callable[[bytes], np.ndarray],
+    window: int, first_length: int,
+) -> DataFrame:
+    """(id, packed, names, copy): each text with the names of its windows that a smaller id has too.
+
+    Runs of `first_length` units that occur in two documents are candidates; windows
+    around them are compared at twice that length, and so on up to the full window
+    or until no candidate survives. Only texts with candidates are read again.
+    Texts marked by `copy` need no names.
+    """
+
+    def next_names(length: int, following: int):
+        def names(texts: pa.Array, shared: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+            for row, (packed, known) in enumerate(zip(texts, shared)):
+                hashes = items(unpacked(packed.as_py()))
+                alive = np.isin(window_names(hashes, length, window).view(np.int64), known.values.to_numpy())
+                yield row, window_names(hashes, following, window)[alive]
+
+        def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from name_rows(batch.column(0), names(batch.column(1), batch.column(2)))
+
+        return of
+
     length, done = min(first_length, window), None
+    table = with_candidates(docs, id_col, text_col, pack, items, window, length)
+    kind = table.schema["id"].dataType.simpleString()
     while True:
-        table = table.join(shared_names(names, later_only=length == window), "id", "left")
-        if done is None:
-            table = table.drop("same").join(copies, "id", "left")
-        table = stored(table, f"windows-of-{length}")
         searched = F.col("names").isNotNull() & F.col("copy").isNull()
         settled = table.where(~searched).withColumn("names", F.lit(None).cast("array<bigint>"))
         done = settled if done is None else done.unionByName(settled)
         table = table.where(searched)
         if length == window or table.isEmpty():
-            break
+            return done.unionByName(table).select("id", "packed", "names", "copy")
         following = min(2 * length, window)
         names = table.select("id", "packed", "names").mapInArrow(next_names(length, following), f"id {kind}, name long")
-        table, length = table.drop("names"), following
-    return done.unionByName(table).select("id", "packed", "names", "copy")
+        length = following
+        table = stored(table.drop("names").join(shared_names(names, later_only=length == window), "id", "left"), f"windows-of-{length}")
 
 
 def repeated_units(hashes: np.ndarray, window: int, names: pa.Scalar, copy: pa.Scalar) -> np.ndarray:
