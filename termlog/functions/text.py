@@ -19,6 +19,7 @@ import functools
 import unicodedata
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +85,22 @@ def file_stem_py(path: str) -> str:
 def map_string(df: DataFrame, src: str, out: str, fn: Callable[[Column], Column]) -> DataFrame:
     """Append column `out` = fn(`src`) for a Column -> Column function.
 
-    For opaque Python string logic wrap it as a pandas UDF first; built-in
-    column functions stay in whole-stage code generation.
+    Built-in column functions stay in whole-stage code generation; wrap a Python
+    function of one text by `text_function` first.
     """
     return df.withColumn(out, fn(F.col(src)))
+
+
+def text_function(fn: Callable[[str], str | None]) -> Callable[[Column], Column]:
+    """A Python function of one text as a column function; null stays null."""
+
+    def of_batch(texts: pd.Series) -> pd.Series:
+        return texts.map(fn, na_action="ignore")
+
+    return F.pandas_udf(of_batch, "string")
+
+
+def words_only(col: Column) -> Column:
+    """The cluster key with every run of characters other than letters, digits,
+    '+' and '#' as one space: 'node.js' and 'Node JS' become equal, 'c' and 'c++' don't."""
+    return F.btrim(F.regexp_replace(normalize_term(col), "[^a-z0-9+#]+", " "))

@@ -17,6 +17,9 @@ from termlog.functions.times import MS_PER_HOUR, floor_to, utc_date
 from termlog.operators.sequences import assign_sessions, with_neighbours
 
 VISIT_GAP_MS = 1_800_000
+MS_PER_WEEK = 7 * 24 * MS_PER_HOUR
+#: 5 January 1970, the first Monday of epoch time.
+FIRST_MONDAY_MS = 4 * 24 * MS_PER_HOUR
 
 
 def status_class(status: Column | str = "status") -> Column:
@@ -280,3 +283,24 @@ def heavy_hitter_clients(http: DataFrame, share: float = 0.01, tracked: int = 40
     )
     found = top.select(F.inline("top"), (F.col("requests") * share).alias("least"))
     return found.where(F.col("count") >= F.col("least")).select(F.col("item").alias("client"), F.col("count").alias("requests"))
+
+
+def visitor_retention(http: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Per week of a visitor's first request and each later week, how many came back.
+
+    `visitors` maps each jsessionid to its visitor. Weeks begin on Monday, 00:00 UTC.
+    """
+    time = F.col("h_timestamp")
+    weeks = http.select("jsessionid", (time - F.pmod(time - F.lit(FIRST_MONDAY_MS), F.lit(MS_PER_WEEK))).alias("week_ms")).distinct()
+    seen = weeks.join(visitors.select("jsessionid", "visitor"), "jsessionid").groupBy("visitor").agg(
+        F.min("week_ms").alias("cohort_week_ms"), F.collect_set("week_ms").alias("weeks")
+    )
+    active = seen.select("cohort_week_ms", F.explode("weeks").alias("week_ms")).groupBy("cohort_week_ms", "week_ms").agg(
+        F.count(F.lit(1)).alias("active")
+    )
+    size = F.max(F.when(F.col("week_ms") == F.col("cohort_week_ms"), F.col("active"))).over(Window.partitionBy("cohort_week_ms"))
+    return active.withColumn("visitors", size).select(
+        "cohort_week_ms", "week_ms",
+        F.expr(f"(week_ms - cohort_week_ms) div {MS_PER_WEEK}").alias("weeks_later"),
+        "visitors", "active", (F.col("active") / F.col("visitors")).alias("share"),
+    )

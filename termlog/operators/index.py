@@ -16,6 +16,7 @@ from termlog.functions.text import normalize_term
 
 INDEX_NAME = "criteria"
 DOC_TYPE = "main"
+FIELD_TYPES = {"preferred": "boolean", "origin": "string", "type": "string", "normalized": "string"}
 INDEX_COLUMNS = ["doc_id", "preferred", "origin", "type", "normalized", "loaded_at"]
 
 
@@ -37,6 +38,28 @@ def bulk_lines(dictionary: DataFrame, index: str = INDEX_NAME, doc_type: str = D
     return dictionary.select(doc_id.alias("doc_id"), action.alias("action"), source.alias("source"), "type", "origin")
 
 
+def index_mapping(doc_type: str = DOC_TYPE) -> dict:
+    """The index's field declarations: every field matches whole values exactly."""
+    fields = {name: {"type": kind, "index": "not_analyzed"} for name, kind in FIELD_TYPES.items()}
+    return {"mappings": {doc_type: {"properties": fields}}}
+
+
+def mapping_values(dictionary: DataFrame) -> DataFrame:
+    """Each declared field with its number of distinct values and its longest value in bytes."""
+    measures = [F.count_distinct(name).alias(f"{name}_values") for name in FIELD_TYPES]
+    texts = [name for name, kind in FIELD_TYPES.items() if kind == "string"]
+    longest = [F.max(F.octet_length(name)).cast("long").alias(f"{name}_bytes") for name in texts]
+    rows = [
+        F.struct(
+            F.lit(name).alias("field"), F.lit(field["type"]).alias("field_type"), F.lit(field["index"]).alias("index"),
+            F.col(f"{name}_values").alias("distinct_values"),
+            (F.col(f"{name}_bytes") if name in texts else F.lit(None).cast("long")).alias("longest_bytes"),
+        )
+        for name, field in index_mapping()["mappings"][DOC_TYPE]["properties"].items()
+    ]
+    return dictionary.agg(*measures, *longest).select(F.inline(F.array(*rows)))
+
+
 def _latest_doc():
     """Ordering struct whose minimum is the latest loaded_at, then the smallest doc_id."""
     return F.struct((-F.unix_micros("loaded_at")).alias("neg_loaded"), F.col("doc_id").alias("doc_id"))

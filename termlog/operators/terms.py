@@ -10,11 +10,13 @@ cluster spread over the map tasks instead of sorting it in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlog.functions.keys import parse_decimal_long
-from termlog.functions.text import normalize_term
+from termlog.functions.text import map_string, normalize_term
 
 DICTIONARY_COLUMNS = ["preferred", "origin", "type", "normalized"]
 
@@ -227,3 +229,40 @@ def term_file_audit(tagged: DataFrame) -> DataFrame:
     return per_file.select(
         "source_path", "type", "records", "repeated", "conflicting_ids", "null_terms", "max_id", "bad_ids"
     )
+
+
+def canonical_records(tagged: DataFrame) -> DataFrame:
+    """Every record with its cluster's preferred spelling as `canonical`.
+
+    The cluster of the empty key joins unrelated terms, so its terms keep their own
+    spelling. Records meet spellings, not clusters, in a join of its own shuffle, so
+    adaptive execution can split the records of a very common term.
+    """
+    counts = variant_counts(tagged).where(F.col("normalized") != "")
+    preferred = cluster_summary(counts).select("type", "normalized", "preferred")
+    spellings = counts.join(preferred, ["type", "normalized"]).select("type", "term", "preferred")
+    canonical = F.coalesce("preferred", "term")
+    return tagged.join(spellings, ["type", "term"], "left").select(
+        "source_path", "id", "term", "type", canonical.alias("canonical"),
+        F.coalesce(canonical != F.col("term"), F.lit(False)).alias("changed"),
+    )
+
+
+def normalizer_impact(counts: DataFrame, normalizer: Callable[[Column], Column]) -> DataFrame:
+    """What another cluster key would change, one row per (type, normalized, candidate).
+
+    Several candidates of one current cluster mean that it splits, several current
+    clusters of one candidate that they merge. A null from `normalizer` is a key of
+    its own.
+    """
+    groups = map_string(counts, "term", "candidate", normalizer).groupBy("type", "normalized", "candidate").agg(
+        F.sum("records").alias("records"), F.count(F.lit(1)).alias("spellings"), F.min(_best()).alias("best")
+    )
+    now = groups.groupBy("type", "normalized").agg(F.min("best").alias("now"))
+    then = groups.groupBy("type", F.col("candidate").alias("key")).agg(F.min("best").alias("then"))
+    same_cluster = (groups["type"] == then["type"]) & F.col("candidate").eqNullSafe(F.col("key"))
+    return groups.join(then, same_cluster).drop(then["type"]).join(now, ["type", "normalized"]).select(
+        "type", "normalized", "candidate", "records", "spellings",
+        F.col("now.term").alias("preferred"), F.col("then.term").alias("candidate_preferred"),
+        (F.col("now.term") != F.col("then.term")).alias("changed"),
+    )

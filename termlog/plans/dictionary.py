@@ -8,11 +8,13 @@ read each Avro term file with its embedded schema, tagged by file name
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 
-from termlog.operators.index import bulk_lines
+from termlog.operators.index import bulk_lines, index_mapping
 from termlog.operators.terms import term_dictionary, term_dictionary_first_to_top, variant_counts
-from termlog.sinks.files import write_ndjson_pairs
+from termlog.sinks.files import write_ndjson_pairs, write_text_file
 from termlog.sources.terms import read_tagged
 
 
@@ -24,7 +26,8 @@ def build_term_index(spark: SparkSession, paths, output: str, rule: str = "most_
     smallest in byte order; rule='first_to_top' breaks ties by the spelling
     that reached the top count first in record order (file path, then id).
     Document ids derive from (type, origin), so reruns overwrite instead of
-    duplicating when the files are loaded into the index.
+    duplicating when the files are loaded into the index. `_mapping.json` beside
+    them declares the index's fields; Spark skips it when it reads the folder.
     """
     tagged = read_tagged(spark, paths)
     if rule == "most_records":
@@ -35,4 +38,5 @@ def build_term_index(spark: SparkSession, paths, output: str, rule: str = "most_
         raise ValueError(f"unknown rule {rule!r}")
     lines = bulk_lines(dictionary)
     write_ndjson_pairs(lines, output)
+    write_text_file(spark, f"{output.rstrip('/')}/_mapping.json", json.dumps(index_mapping(), indent=2))
     return spark.read.text(output).count() // 2

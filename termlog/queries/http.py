@@ -118,6 +118,11 @@ def visitor_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of visitors and how many of each come back in later weeks."""
+    return H.visitor_retention(http_events(spark, tables_dir), visitor_stitching(spark, tables_dir))
+
+
 def http_status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request counts with subtotals per day and producer, per day, and overall."""
     return H.status_rollup(http_events(spark, tables_dir))

@@ -6,11 +6,14 @@ constants state the same results in DuckDB SQL over the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlog.functions.text import normalize_term
+from termlog.functions.text import normalize_term, words_only
 from termlog.operators import terms as T
+from termlog.operators.index import mapping_values
 from termlog.queries.common import table
 from termlog.queries.sqlparts import COUNTS, PREFERRED, TAGGED, norm, stem
 from termlog.sources.terms import tag_entries
@@ -264,3 +267,55 @@ def approx_distinct_spellings(spark: SparkSession, tables_dir: str, rsd: float =
         F.approx_count_distinct("term", rsd).alias("spellings"),
         F.approx_count_distinct(normalize_term("term"), rsd).alias("clusters"),
     )
+
+
+def canonical_term_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every term record with its cluster's preferred spelling."""
+    return T.canonical_records(tagged(spark, tables_dir))
+
+
+CANONICAL_TERM_RECORDS_SQL = f"""
+WITH {TAGGED}, {COUNTS}, {PREFERRED},
+canonical AS (
+  SELECT r.type, r.term, CASE WHEN r.normalized = '' THEN r.term ELSE p.term END AS canonical
+  FROM ranked r JOIN ranked p ON r.type = p.type AND r.normalized = p.normalized AND p.rn = 1
+)
+SELECT t.source_path, t.id, t.term, t.type, c.canonical, coalesce(c.canonical <> t.term, false) AS changed
+FROM tagged t LEFT JOIN canonical c ON t.type = c.type AND t.term = c.term
+"""
+
+
+def normalizer_change_impact(
+    spark: SparkSession, tables_dir: str, normalizer: Callable[[Column], Column] = words_only
+) -> DataFrame:
+    """Clusters that another cluster key would merge or split, and the preferred spellings it would change."""
+    return T.normalizer_impact(counts(spark, tables_dir), normalizer)
+
+
+NORMALIZER_CHANGE_IMPACT_SQL = f"""
+WITH {TAGGED}, {COUNTS},
+tried AS (SELECT *, trim(regexp_replace(normalized, '[^a-z0-9+#]+', ' ', 'g')) AS candidate FROM counts),
+chosen AS (
+  SELECT *, first_value(term) OVER (PARTITION BY type, normalized ORDER BY records DESC, term) AS preferred,
+         first_value(term) OVER (PARTITION BY type, candidate ORDER BY records DESC, term) AS candidate_preferred
+  FROM tried
+)
+SELECT type, normalized, candidate, sum(records) AS records, count(*) AS spellings, preferred, candidate_preferred,
+       preferred <> candidate_preferred AS changed
+FROM chosen GROUP BY ALL
+"""
+
+
+def search_index_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search index's exact-match fields and the values that each will hold."""
+    return mapping_values(term_dictionary(spark, tables_dir))
+
+
+SEARCH_INDEX_MAPPING_SQL = f"""
+WITH dictionary AS ({TERM_DICTIONARY_SQL})
+SELECT 'preferred' AS field, 'boolean' AS field_type, 'not_analyzed' AS index,
+       count(DISTINCT preferred) AS distinct_values, NULL AS longest_bytes FROM dictionary
+UNION ALL SELECT 'origin', 'string', 'not_analyzed', count(DISTINCT origin), max(strlen(origin)) FROM dictionary
+UNION ALL SELECT 'type', 'string', 'not_analyzed', count(DISTINCT type), max(strlen(type)) FROM dictionary
+UNION ALL SELECT 'normalized', 'string', 'not_analyzed', count(DISTINCT normalized), max(strlen(normalized)) FROM dictionary
+"""

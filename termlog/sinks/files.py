@@ -138,3 +138,11 @@ def write_ndjson_pairs(df: DataFrame, path: str, action_col: str = "action", sou
     source line, newline-delimited."""
     lines = df.select(F.concat_ws("\n", F.col(action_col), F.col(source_col)).alias("value"))
     lines.write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small new file, in whatever store the path names."""
+    fs, file, _ = _fs(spark, path)
+    out = fs.create(file, False)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()

@@ -61,6 +61,9 @@ def test_job_writes_bulk_files_with_stable_ids(spark, term_files):
     out1 = tempfile.mkdtemp(prefix="bulk-") + "/a"
     out2 = tempfile.mkdtemp(prefix="bulk-") + "/b"
     build_term_index(spark, term_files, out1)
+    with open(os.path.join(out1, "_mapping.json")) as mapping:
+        fields = json.load(mapping)["mappings"]["main"]["properties"]
+    assert fields["origin"] == {"type": "string", "index": "not_analyzed"} and set(fields) == {"preferred", "origin", "type", "normalized"}
     build_term_index(spark, list(reversed(term_files)), out2)
 
     def docs(path):

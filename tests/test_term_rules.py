@@ -8,8 +8,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from termlog.functions.text import file_stem_py, normalize_term_py
+from termlog.functions.text import file_stem_py, normalize_term, normalize_term_py, text_function
 from termlog.operators.index import upsert
+from termlog.operators.terms import normalizer_impact, variant_counts
 from termlog.queries import index as IQ
 from termlog.queries import terms as TQ
 
@@ -60,3 +61,12 @@ def test_index_merge_laws(spark, tables):
     untouched = index.join(pairs, ["type", "origin"], "left_anti")
     assert untouched.count() == merged.join(pairs, ["type", "origin"], "left_anti").count()
     assert merged.where(F.col("loaded_at") == F.lit(dt.datetime(2026, 12, 2))).count() >= dictionary.count()
+
+
+def test_same_normalizer_changes_nothing(spark):
+    rows = [("skill", t) for t in ["Java", "java", "java", "JAVA ", "é", "e", "日本", None]]
+    counts = variant_counts(spark.createDataFrame(rows, "type string, term string"))
+    for normalizer in (normalize_term, text_function(normalize_term_py)):
+        found = normalizer_impact(counts, normalizer).collect()
+        assert {r.normalized for r in found} == {"java", "e", ""}
+        assert all(r.candidate == r.normalized and not r.changed and r.preferred == r.candidate_preferred for r in found)
