@@ -26,13 +26,29 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Loose forms of each kind, which also find parts of longer matches.
 LOOSE = (
-    re.compile(r"[A-Za-z0-9._%+-]{1,64}[\x20]?(?:@|\(at\)|\[at\])[\x20]?[A-Za-z0-9-]{1,63}(?:[\x20]?(?:\.|\(dot\)|\[dot\])[\x20]?[A-Za-z0-9-]{1,63}){1,8}"),
+    re.compile(r"[A-Za-z0-9._%+-]{1,64}[\x20]?(?:@|\(at\)|\[at\])[\x20]?[A-Za-z0-9-]{1,63}(?:(?:\.|[\x20]\.[\x20]|[\x20]?(?:\(dot\)|\[dot\])[\x20]?)[A-Za-z0-9-]{1,63}){1,8}"),
     re.compile(r"(?<![0-9])[0-9]{1,3}(?:[\x20]?\.[\x20]?[0-9]{1,3}){3}(?![0-9])"),
     re.compile(r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"),
     re.compile(r"(?<![0-9])\+?(?:[0-9]{1,3}[\x20.-])?\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])"),
 )
 #: A loose form can only match where one of these characters or words stands.
 HINTS = (re.compile(r"@|\(at\)|\[at\]"), re.compile("[0-9]"), re.compile("[0-9]{4}"), re.compile("[0-9]{3}"))
+#: A top-level domain begins with a letter.
+TOP_LEVEL = re.compile("[A-Za-z][A-Za-z0-9-]*$")
+#: Groups of digits with the same separator between them.
+GROUPS = re.compile(r"[0-9]+(?:([\x20.-])[0-9]+(?:\1[0-9]+)*)?")
+#: No phone number has more digits.
+MOST_DIGITS = 15
+#: Characters beside a candidate that decide whether its digit groups go on.
+NEAR = 16
+#: Invented data of each kind, and forms that look like it, so that there is always something to learn from.
+EXAMPLES = """Write to name@example.com or call +1 (555) 555-0100 today.
++44 20 7946 0018
+192.0.2.44
+The card 4111 1111 1111 1111 was used from 198.51.100.7 again, then 5555555555554444 too.
+We bought 7 @ 2.50 each, order 4111 1111 1111 1112 and 5555555555554445, part 300.1.2.3 of it.
+1234 5678 9012 3456 7890
+"""
 FEATURES = ("kind", "length", "digits", "separators", "valid", "largest_part", "letter_before", "letter_after", "digit_near", "opens_line")
 
 
@@ -69,28 +85,75 @@ def sure_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def is_valid(text: str, kind: int, m: re.Match) -> bool:
+    """Whether the format allows this kind of data."""
+    if kind == 0:
+        return TOP_LEVEL.search(m[0]) is not None
+    if kind == 1:
+        return is_ip(re.sub("[^0-9.]", "", m[0]))
+    if kind == 2:
+        return luhn(re.sub("[^0-9]", "", m[0]))
+    first = max(0, m.start() - NEAR)
+    return all(
+        sum(map(str.isdigit, run[0])) <= MOST_DIGITS
+        for run in GROUPS.finditer(text[first : m.end() + NEAR])
+        if run.end() > m.start() - first and run.start() < m.end() - first
+    )
+
+
+def described(text: str, kind: int, m: re.Match) -> dict:
+    """The FEATURES of a loose match."""
+    parts = [int(p) for p in re.findall("[0-9]{1,18}", m[0])]
+    before, after = text[max(0, m.start() - 3) : m.start()], text[m.end() : m.end() + 3]
+    return {
+        "kind": kind, "length": m.end() - m.start(), "digits": len(re.sub("[^0-9]", "", m[0])),
+        "separators": sum(not c.isalnum() for c in m[0]),
+        "valid": int(is_valid(text, kind, m)),
+        "largest_part": min(max(parts, default=0), 1 << 30),
+        "letter_before": int(before[-1:].isalpha()), "letter_after": int(after[:1].isalpha()),
+        "digit_near": int(any(c in "0123456789" for c in before + after)),
+        "opens_line": int(not before or before[-1] == "\n"),
+    }
+
+
+def loose_forms(kind: int, span: str) -> list[tuple[str, str, str]]:
+    """What people also write for confirmed data: (text before, the data, text after)."""
+    if kind == 0:
+        name, _, domain = span.partition("@")
+        return [("", f"{name}{at}{domain.replace('.', dot)}", "") for at, dot in ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."))]
+    if kind == 1:
+        return [("", span.replace(".", dot), "") for dot in (" . ", ". ")]
+    if kind == 2:
+        return [("27 ", span, ""), ("", span, " 305")]
+    national = re.sub(r"^\+[0-9]{1,3}[\x20.-]", "", span)
+    return [("", form, "") for form in (span[1:], national, *(sep.join(re.findall("[0-9]+", national)) for sep in "-. "))]
+
+
 def candidates(text: str, sure: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Loose matches with their features; `label` is 1 for those that a fixed pattern of their kind also found."""
+    """Loose matches with their features.
+
+    `label` is 1 for those that a fixed pattern of their kind also found, 0 for
+    those that cannot be of their kind, and null for those that are to be judged.
+    Each confirmed match comes again, with label 1, in the forms that the fixed
+    patterns miss.
+    """
     known = {(kind, end) for _, kind, end in sure}
-    taken = sorted((start, end) for start, _, end in sure)
     for kind, form in enumerate(LOOSE):
         if not HINTS[kind].search(text):
             continue
         for m in form.finditer(text):
-            digits = re.sub("[^0-9]", "", m[0])
-            parts = [int(p) for p in re.findall("[0-9]{1,18}", m[0])]
-            before, after = text[max(0, m.start() - 3) : m.start()], text[m.end() : m.end() + 3]
-            yield {
-                "start": m.start(), "end": m.end(), "label": int((kind, m.end()) in known),
-                "inside": any(a < m.end() and m.start() < b for a, b in taken),
-                "kind": kind, "length": m.end() - m.start(), "digits": len(digits),
-                "separators": sum(not c.isalnum() for c in m[0]),
-                "valid": int(luhn(digits)) if kind == 2 else int(is_ip(re.sub("[^0-9.]", "", m[0]))) if kind == 1 else 0,
-                "largest_part": min(max(parts, default=0), 1 << 30),
-                "letter_before": int(before[-1:].isalpha()), "letter_after": int(after[:1].isalpha()),
-                "digit_near": int(any(c in "0123456789" for c in before + after)),
-                "opens_line": int(not before or before[-1] == "\n"),
-            }
+            found = described(text, kind, m)
+            over = {k for a, k, b in sure if a < m.end() and m.start() < b}
+            confirmed = (kind, m.end()) in known
+            refuted = not found["valid"] or kind == 3 and bool(over - {3})
+            place = {"start": m.start(), "end": m.end(), "inside": bool(over)}
+            yield found | place | {"label": 1 if confirmed else 0 if refuted else None}
+            for before, data, after in loose_forms(kind, m[0]) if confirmed else ():
+                before = text[max(0, m.start() - NEAR) : m.start()] + before
+                line = before + data + after + text[m.end() : m.end() + NEAR]
+                again = form.match(line, len(before))
+                if again and again[0] == data:
+                    yield described(line, kind, again) | place | {"label": 1}
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:
@@ -98,28 +161,33 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
 
 
 def accepted(found: DataFrame, max_fitted: int, min_precision: float) -> DataFrame:
-    """The candidates outside sure spans whose calibrated score passes.
+    """The candidates to be judged whose calibrated score passes.
 
-    Trees learn, from format and context, which candidates the fixed patterns
-    confirm. Half of the fitted rows set each kind's threshold: the lowest score
-    from which on at least `min_precision` of the candidates are confirmed ones.
+    Trees learn, from format and context, to tell confirmed candidates and their
+    looser forms from those that cannot be of their kind. Half of the fitted rows
+    set each kind's threshold: the lowest score, of those that speak for the
+    candidate, from which on at least `min_precision` of the candidates are
+    confirmed ones.
     """
-    sample = stored(found.orderBy(F.xxhash64("text_key", "start", "kind"), "text_key", "start", "kind").limit(max_fitted), "pii-sample")
-    fit, check = (sample.where(F.pmod(F.xxhash64("text_key"), F.lit(2)) == half) for half in (0, 1))
-    if fit.select("label").distinct().count() < 2:
-        return found.limit(0)
+    known, judged = found.where("label is not null"), found.where("label is null and not inside")
+    if judged.isEmpty():
+        return judged
+    sample = stored(known.orderBy(F.xxhash64("text_key", "start", "kind"), "text_key", "start", *FEATURES).limit(max_fitted), "pii-sample")
+    always = [{"text_key": 0} | c for c in candidates(EXAMPLES, sure_spans(EXAMPLES))]
+    examples = found.sparkSession.createDataFrame([tuple(c[name] for name in found.columns) for c in always], found.schema)
+    fit, check = (sample.where(F.pmod(F.xxhash64("text_key"), F.lit(2)) == half).unionByName(examples) for half in (0, 1))
     trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=10, maxDepth=4, seed=1, cacheNodeIds=False)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(fit.coalesce(1))
 
     def scored(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        return model.transform(rows).withColumn("score", vector_to_array("probability")[1]).where("score >= 0.5")
 
     down = Window.partitionBy("kind").orderBy(F.desc("score"))  # over the bounded sample only
     thresholds = (
         scored(check).withColumn("precision", F.avg("label").over(down)).where(F.col("precision") >= min_precision)
         .groupBy("kind").agg(F.min("score").alias("least"))
     )
-    return scored(found.where("not inside")).join(stored(thresholds, "pii-thresholds"), "kind").where("score >= least")
+    return scored(judged).join(stored(thresholds, "pii-thresholds"), "kind").where("score >= least")
 
 
 def find_private_data(
@@ -134,8 +202,9 @@ def find_private_data(
     Fixed patterns find e-mail addresses, IPv4 addresses, card numbers that pass
     the Luhn test and international phone numbers; these spans always stay, and
     the counts and the digest are theirs. Looser forms propose further spans, for
-    instance a card number that stands next to another one, and boosted trees
-    fitted on at most `max_fitted` candidates accept some of them. `spans` lists
+    instance a card number that stands next to another one, a phone number without
+    its country or `name (at) example (dot) com`, and boosted trees fitted on at
+    most `max_fitted` candidates accept some of them. `spans` lists
     all as `kind:start:end`, in code points with the end exclusive, by start, then
     kind. Of accepted candidates that overlap, the first stays.
 

@@ -78,3 +78,25 @@ def test_no_rows_and_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "nothing"), (1, "nothing"), (None, "a@b.cc")], "doc_id long, text string")
     assert sorted(r.spans for r in find_private_data(docs).collect()) == ["", "", "email:0:6"]
     assert find_private_data(docs.limit(0)).count() == 0
+
+
+def test_forms_that_fixed_patterns_miss_are_added_when_common(spark):
+    rng = random.Random(5)  # everything below is made up for the test
+    cases = []
+    for k in range(200):
+        number, near = f"555-{rng.randrange(200, 999)}-{rng.randrange(1000, 9999)}", card(rng)
+        bad = near[:-1] + str((int(near[-1]) + 1) % 10)
+        cases += [("call ", number, " today", "phone"), ("write to ", f"n{k} (at) example (dot) com", " now", "email"),
+                  ("paid 12 ", near, " on monday", "card"), ("order ", bad, " shipped", None), ("buy ", f"{k} @ 2.50", " each", None)]
+        if k % 10 == 0:
+            cases += [("call ", f"+1 (555) 555-{1000 + k}", " today", "phone"), ("write to ", f"n{k}@example.com", " now", "email"),
+                      ("paid with ", card(rng), " on monday", "card")]
+    docs = spark.createDataFrame([(i, a + data + b) for i, (a, data, b, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_private_data(docs).collect()}
+    for i, (before, data, _, kind) in enumerate(cases):
+        assert got[i] == (f"{kind}:{len(before)}:{len(before) + len(data)}" if kind else ""), cases[i]
+
+
+def test_loose_forms_alone_are_enough(spark):
+    docs = spark.createDataFrame([(1, "call 555-555-1234 today"), (2, "table 1234 5678 9012 3456 7890")], "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in find_private_data(docs).collect()} == {1: "phone:5:17", 2: ""}
