@@ -53,6 +53,7 @@ def line_quality(
     host_col: str = "source",
     min_documents: int = 10,
     max_share: float = 0.02,
+    max_documents: int = 1000,
     min_words: int = 20,
     max_repeated: float = 0.3,
     min_left: float = 0.2,
@@ -62,7 +63,8 @@ def line_quality(
     A document fails the base rules with fewer than `min_words` words or more than
     `max_repeated` of its words in repeated eight-word windows. A line is frequent
     on a host when more than `min_documents` and more than `max_share` of the
-    host's different texts have it; such lines are menus and notices, not content.
+    host's different texts have it, or more than `max_documents` however large the
+    host is; such lines are menus and notices, not content.
     A document is depleted, and rejected, when less than `min_left` of its words
     remains without frequent lines. Exact copies of a text count once, so copying
     a document does not make its lines frequent.
@@ -90,9 +92,10 @@ def line_quality(
     texts = table.select("host_key", "text_key", "lines").dropDuplicates(["host_key", "text_key"])
     lines = stored(texts.select("host_key", "text_key", F.inline("lines")), "text-lines")
     hosts = texts.groupBy("host_key").agg(F.count("*").alias("texts"))
+    over = (F.col("documents") > max_documents) | (F.col("documents") > min_documents) & (F.col("documents") > max_share * F.col("texts"))
     frequent = (
-        lines.groupBy("host_key", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > min_documents)
-        .join(hosts, "host_key").where(F.col("documents") > max_share * F.col("texts")).select("host_key", "line")
+        lines.groupBy("host_key", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > min(min_documents, max_documents))
+        .join(hosts, "host_key").where(over).select("host_key", "line")
     )
     frequent = stored(frequent, "frequent-lines")
     removed = lines.join(frequent, ["host_key", "line"]).groupBy("host_key", "text_key").agg(F.sum("words").alias("frequent"))

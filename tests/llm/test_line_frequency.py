@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from termlog.llm.line_frequency import line_quality
 
 
@@ -43,3 +45,12 @@ def test_frequent_lines_deplete_only_their_host(spark):
     assert got[50].kept and got[200].kept and got[201].kept
     assert all(got[100 + i].kept for i in range(40))
     assert line_quality(docs.limit(0), text_col="kept").count() == 0
+
+
+def test_a_line_in_many_documents_is_frequent_on_a_huge_host_too(spark):
+    menu = F.lit(" ".join(f"menu{k}" for k in range(30)) + "\nnumber ")
+    own = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(25)), lambda k: F.concat_ws("x", "id", k)), " ")
+    text = F.when(F.col("id") < 1100, F.concat(menu, "id")).otherwise(own)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("portal").alias("source"))
+    kept = line_quality(docs).where("kept").agg(F.min("doc_id"), F.count("*")).first()
+    assert tuple(kept) == (1100, 58_900)
