@@ -20,7 +20,7 @@ LINES = "text_key long, lines array<struct<line: bigint, words: bigint>>"
 
 
 def text_counts(text: str | None) -> tuple[list[int], int, dict[int, int]]:
-    """The counts of COUNTS, a key of the text's words, and the words of each distinct line.
+    """The counts of COUNTS, a key of the text's lines in order, and the words of each distinct line.
 
     Lines are compared lower-cased and with each run of blanks as one space, but
     `n_dup_lines` counts lines equal to an earlier one as they are.
@@ -31,19 +31,20 @@ def text_counts(text: str | None) -> tuple[list[int], int, dict[int, int]]:
     runs = window_hashes(hashes, REPEAT_WORDS) if len(words) > REPEAT_WORDS else hashes[:0]
     _, group, times = np.unique(runs, return_inverse=True, return_counts=True)
     repeated = covered(np.flatnonzero(times[group] > 1), REPEAT_WORDS, len(words)) if len(runs) else runs
-    seen, again, lines = set(), 0, {}
+    seen, again, order, lines = set(), 0, [], {}
     for line in (text or "").split("\n"):
         in_line = split_words(line)
         if in_line:
             again += line in seen
             seen.add(line)
             key = xxhash.xxh64_intdigest(b" ".join(split_words(line.lower()))) - (1 << 63)
+            order.append(key)
             lines[key] = lines.get(key, 0) + len(in_line)
     counts = [
         len(words), len(solid.translate(None, CONTINUATION)), len(solid) - len(solid.translate(None, SYMBOLS)),
         again, int(repeated.sum()),
     ]
-    return counts, xxhash.xxh64_intdigest(b" ".join(words)) - (1 << 63), lines
+    return counts, xxhash.xxh64_intdigest(np.array(order, np.int64).tobytes()) - (1 << 63), lines
 
 
 def line_quality(
@@ -66,8 +67,8 @@ def line_quality(
     host's different texts have it, or more than `max_documents` however large the
     host is; such lines are menus and notices, not content.
     A document is depleted, and rejected, when less than `min_left` of its words
-    remains without frequent lines. Exact copies of a text count once, so copying
-    a document does not make its lines frequent.
+    remains without frequent lines. Texts with the same lines count once, so
+    copying a document does not make its lines frequent.
 
     A null text has no words. A null host is a host of its own. Repeated rows are
     repeated in the result. No rows give no rows.
@@ -87,7 +88,7 @@ def line_quality(
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
     kinds = [f"{c} {rows.schema[c].dataType.simpleString()}" for c in ("id", "host")]
     table = stored(rows.mapInArrow(of, ", ".join([*kinds, COUNTS, LINES])), "text-counts")
-    # one key per text and host, the same for exact copies; hosts only matter as groups
+    # one key per text and host, the same for texts with the same lines; hosts only matter as groups
     table = table.withColumn("host_key", F.xxhash64("host", F.col("host").isNull()))
     texts = table.select("host_key", "text_key", "lines").dropDuplicates(["host_key", "text_key"])
     lines = stored(texts.select("host_key", "text_key", F.inline("lines")), "text-lines")

@@ -54,3 +54,11 @@ def test_a_line_in_many_documents_is_frequent_on_a_huge_host_too(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("portal").alias("source"))
     kept = line_quality(docs).where("kept").agg(F.min("doc_id"), F.count("*")).first()
     assert tuple(kept) == (1100, 58_900)
+
+
+def test_the_same_words_in_other_lines_are_another_text(spark):
+    menu, own = "home about contact " * 8, " ".join(f"w{j}" for j in range(30))
+    rows = [(i, f"{menu}\n{own} {i}", "portal") for i in range(30)] + [(100 + i, f"{menu} {own} {i}", "portal") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.n_frequent_words for r in line_quality(docs).collect()}
+    assert got == {i: 24 if i < 100 else 0 for i, _, _ in rows}
