@@ -58,8 +58,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text counts and the verdict on every document; each source is a host."""
-    return line_quality(documents(spark, tables_dir), host_col="source")
+    """Text counts, the verdict and a digest of the text without frequent lines; each source is a host."""
+    rules = line_quality(documents(spark, tables_dir), host_col="source")
+    return rules.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,13 @@ def test_the_same_words_in_other_lines_are_another_text(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     got = {r.doc_id: r.n_frequent_words for r in line_quality(docs).collect()}
     assert got == {i: 24 if i < 100 else 0 for i, _, _ in rows}
+
+
+def test_frequent_lines_are_cut_from_the_text(spark):
+    own = "\n\n".join(" ".join(f"w{k}x{j}" for j in range(15)) for k in range(2))
+    rows = [(i, f"Home  About\n{own} {i}\n home about", "portal") for i in range(30)] + [(50, f"Home About\n{own}", "other"), (51, None, "portal")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: (r.kept_text, r.n_frequent_words) for r in line_quality(docs).collect()}
+    # the first paragraph is the same in all texts of the portal
+    last = own.split("\n")[-1]
+    assert got == {i: (f"\n{last} {i}", 19) for i in range(30)} | {50: (rows[30][1], 0), 51: (None, 0)}
