@@ -164,28 +164,37 @@ def accepted(found: DataFrame, max_fitted: int, min_precision: float) -> DataFra
     """The candidates to be judged whose calibrated score passes.
 
     Trees learn, from format and context, to tell confirmed candidates and their
-    looser forms from those that cannot be of their kind. Half of the fitted rows
-    set each kind's threshold: the lowest score, of those that speak for the
-    candidate, from which on at least `min_precision` of the candidates are
-    confirmed ones.
+    looser forms from those that cannot be of their kind. Each kind and label has
+    the same room among the fitted rows, so a common kind leaves the others theirs.
+    All labelled candidates together set each kind's threshold: the lowest score,
+    of those that speak for the candidate, from which on at least `min_precision`
+    of the candidates are confirmed ones.
     """
-    known, judged = found.where("label is not null"), found.where("label is null and not inside")
+    judged = found.where("label is null and not inside")
     if judged.isEmpty():
         return judged
-    sample = stored(known.orderBy(F.xxhash64("text_key", "start", "kind"), "text_key", "start", *FEATURES).limit(max_fitted), "pii-sample")
     always = [{"text_key": 0} | c for c in candidates(EXAMPLES, sure_spans(EXAMPLES))]
     examples = found.sparkSession.createDataFrame([tuple(c[name] for name in found.columns) for c in always], found.schema)
-    fit, check = (sample.where(F.pmod(F.xxhash64("text_key"), F.lit(2)) == half).unionByName(examples) for half in (0, 1))
+    known = found.where("label is not null")
+    room = max_fitted / (2 * len(KINDS))
+    place = F.pmod(F.xxhash64("text_key", "start", "kind"), F.lit(1 << 30)) / (1 << 30)
+    drawn = F.lit(False)
+    for r in known.groupBy("kind", "label").agg(F.count("*").alias("rows")).collect():  # eight rows at most
+        drawn |= (F.col("kind") == r.kind) & (F.col("label") == r.label) & (place < room / r.rows)
+    fit = stored(known.where(drawn).unionByName(examples), "pii-sample").coalesce(1).sortWithinPartitions("text_key", "start", *FEATURES)
     trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=10, maxDepth=4, seed=1, cacheNodeIds=False)
-    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(fit.coalesce(1))
+    model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(fit)
 
     def scored(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("score", vector_to_array("probability")[1]).where("score >= 0.5")
+        """`score` in thousandths, of the rows that have at least half of them."""
+        score = F.floor(vector_to_array("probability")[1] * 1000)
+        return model.transform(rows).withColumn("score", score).where("score >= 500")
 
-    down = Window.partitionBy("kind").orderBy(F.desc("score"))  # over the bounded sample only
+    counts = scored(known.unionByName(examples)).groupBy("kind", "score").agg(F.count("*").alias("rows"), F.sum("label").alias("confirmed"))
+    down = Window.partitionBy("kind").orderBy(F.desc("score"))  # over 501 scores at most
     thresholds = (
-        scored(check).withColumn("precision", F.avg("label").over(down)).where(F.col("precision") >= min_precision)
-        .groupBy("kind").agg(F.min("score").alias("least"))
+        counts.withColumn("precision", F.sum("confirmed").over(down) / F.sum("rows").over(down))
+        .where(F.col("precision") >= min_precision).groupBy("kind").agg(F.min("score").alias("least"))
     )
     return scored(judged).join(stored(thresholds, "pii-thresholds"), "kind").where("score >= least")
 
@@ -203,8 +212,8 @@ def find_private_data(
     the Luhn test and international phone numbers; these spans always stay, and
     the counts and the digest are theirs. Looser forms propose further spans, for
     instance a card number that stands next to another one, a phone number without
-    its country or `name (at) example (dot) com`, and boosted trees fitted on at
-    most `max_fitted` candidates accept some of them. `spans` lists
+    its country or `name (at) example (dot) com`, and boosted trees fitted on
+    about `max_fitted` candidates accept some of them. `spans` lists
     all as `kind:start:end`, in code points with the end exclusive, by start, then
     kind. Of accepted candidates that overlap, the first stays.
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+from termlog.llm import private_data
 from termlog.llm.private_data import find_private_data, sure_spans
 
 PATTERNS = {
@@ -100,3 +101,17 @@ def test_forms_that_fixed_patterns_miss_are_added_when_common(spark):
 def test_loose_forms_alone_are_enough(spark):
     docs = spark.createDataFrame([(1, "call 555-555-1234 today"), (2, "table 1234 5678 9012 3456 7890")], "doc_id long, text string")
     assert {r.doc_id: r.spans for r in find_private_data(docs).collect()} == {1: "phone:5:17", 2: ""}
+
+
+def test_a_rare_kind_keeps_its_spans_beside_a_common_one(spark, monkeypatch):
+    written, store = {}, private_data.stored
+    monkeypatch.setattr(private_data, "stored", lambda df, name: written.setdefault(name, store(df, name)))
+    rng = random.Random(8)  # everything below is made up for the test
+    texts = ["\n".join(f"10.{k}.{j}.{rng.randrange(256)}" for j in range(100)) for k in range(100)]
+    texts += [f"paid {card(rng)} on monday", f"paid 12 {card(rng)} on monday", "write to ann (at) example (dot) com now"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in find_private_data(docs, max_fitted=200).where("doc_id >= 100").collect()}
+    assert got == {100: "card:5:21", 101: "card:8:24", 102: "email:9:35"}
+    fitted = written["pii-sample"].where("text_key != 0")  # without the built-in examples
+    assert {r.kind for r in fitted.select("kind").distinct().collect()} >= {1, 2}
+    assert fitted.count() < 400
