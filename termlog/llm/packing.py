@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import base64
-import os
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
@@ -11,33 +9,24 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termlog.llm.bpe import ByteLevelBpe, tokenizer_file
 from termlog.llm.common import stored
 
-#: How byte-level BPE vocabularies of this family part a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose merge ranks the file lists, one token a line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, ranks_path: str | None, end_id: int, window: int) -> DataFrame:
     """Each document's ids and the end id, cut every `window` ids."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+        encoding = ByteLevelBpe(ranks_path or tokenizer_file("byte_bpe_50k.tiktoken"))
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []
             for k, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or ""), end_id], "<u4")
                 for at in range(0, len(ids), window):
                     piece = ids[at : at + window]
                     row.append(k), start.append(at), length.append(len(piece))

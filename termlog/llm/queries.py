@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlog.llm.exact_dedup import exact_duplicates
+from termlog.llm.fill_in_middle import fill_in_middle, restore_texts
+from termlog.llm.licences import find_licences
 from termlog.llm.line_frequency import line_quality
 from termlog.llm.mixing import mix_sources
 from termlog.llm.packing import pack_documents
@@ -14,6 +16,7 @@ from termlog.llm.private_data import find_private_data
 from termlog.llm.repeated_bytes import remove_repeated_bytes
 from termlog.llm.repeated_windows import remove_repeated_windows
 from termlog.llm.simhash import near_duplicates
+from termlog.llm.token_alignment import align_tokenizers
 from termlog.llm.url_rules import filter_urls
 
 #: Sites to block or allow; the longest rule that fits a URL decides.
@@ -83,3 +86,22 @@ def without_repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document occurs earlier, in strings of 100 bytes, and a digest of the rest."""
     cut = remove_repeated_bytes(documents(spark, tables_dir), window=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names and how far they limit its use."""
+    return find_licences(documents(spark, tables_dir))
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training: cuts, and digests of output and restored text."""
+    moved = restore_texts(fill_in_middle(documents(spark, tables_dir)))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two public tokenizers' tokens correspond in every document, weighed by the whole corpus."""
+    return align_tokenizers(documents(spark, tables_dir))
