@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     a.add_argument("--tz", help="zone of the folder dates (default UTC)")
     a.add_argument("--on-error", choices=["drop", "fail"], default="drop")
     a.add_argument("--null-token", default="null")
-    a.add_argument("--mode", choices=("fail", "append"), default="fail",
+    a.add_argument("--mode", choices=("fail", "append", "overwrite"), default="fail",
                    help="what to do when the output already holds archive lines")
     a.add_argument("--escape", action="store_true", help="escape tabs and line breaks in values")
     a.add_argument("--cell-window", nargs=2, type=int, metavar=("LO_MS", "HI_MS"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlog.functions.keys import parse_decimal_long
+from termlog.functions.pseudonyms import pseudonym
 from termlog.functions.times import MS_PER_HOUR, floor_to, utc_date
 from termlog.operators.sequences import assign_sessions, with_neighbours
 
@@ -304,3 +305,17 @@ def visitor_retention(http: DataFrame, visitors: DataFrame) -> DataFrame:
         F.expr(f"(week_ms - cohort_week_ms) div {MS_PER_WEEK}").alias("weeks_later"),
         "visitors", "active", (F.col("active") / F.col("visitors")).alias("share"),
     )
+
+
+def pseudonymized(http: DataFrame, secret: str) -> DataFrame:
+    """Requests for outside analysts: cookies, tokens and client addresses as pseudonyms.
+
+    Columns that may hold other personal data (query, referer, forwarding addresses)
+    are left out.
+    """
+    return http.select(
+        "rowkey", "h_timestamp", "host", "path", F.col("user-agent").alias("user_agent"), "status", "duration", "size",
+        pseudonym(non_empty("jsessionid"), secret, "cookie").alias("cookie"),
+        pseudonym(non_empty("rememberme"), secret, "token").alias("token"),
+        pseudonym(client_address(), secret, "client").alias("client"),
+    )

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlog.functions.logtypes import CORRUPT_FIELD, JSON_OPTIONS
 from termlog.functions.text import normalize_term
 
 INDEX_NAME = "criteria"
@@ -128,3 +129,103 @@ def upsert(index: DataFrame, dictionary: DataFrame, run_time) -> DataFrame:
     )
     untouched = index.join(dictionary.select("type", "origin"), ["type", "origin"], "left_anti").select(*INDEX_COLUMNS)
     return merged.unionByName(untouched)
+
+
+def changes(index: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """What turns the index into the merged one: (action, doc_id, type, origin, preferred, normalized).
+
+    'create' a document for a spelling that has none, 'update' the one that stays if
+    the dictionary differs from it, 'delete' its superseded duplicates. Documents that
+    are right, and those of spellings outside the dictionary, give no row.
+    """
+    stays = index.groupBy("type", "origin").agg(
+        F.min(F.struct(_latest_doc().alias("latest"), "preferred", "normalized")).alias("stays"), F.count(F.lit(1)).alias("docs")
+    )
+    pairs = dictionary.select("type", "origin", "preferred", "normalized").join(stays, ["type", "origin"], "left")
+    old = F.col("stays")
+    differs = ~(old["preferred"].eqNullSafe(F.col("preferred")) & old["normalized"].eqNullSafe(F.col("normalized")))
+    written = pairs.where(old.isNull() | differs).select(
+        F.when(old.isNull(), "create").otherwise("update").alias("action"), old["latest"]["doc_id"].alias("doc_id"),
+        "type", "origin", "preferred", "normalized",
+    )
+    several = pairs.where("docs > 1").select("type", "origin", old["latest"]["doc_id"].alias("stays_id"))
+    superseded = index.join(several, ["type", "origin"]).where(F.col("doc_id") != F.col("stays_id")).select(
+        F.lit("delete").alias("action"), "doc_id", "type", "origin",
+        F.lit(None).cast("boolean").alias("preferred"), F.lit(None).cast("string").alias("normalized"),
+    )
+    return written.unionByName(superseded)
+
+
+def change_lines(changed: DataFrame, index: str = INDEX_NAME, doc_type: str = DOC_TYPE) -> DataFrame:
+    """(action, source): the bulk-load lines of `changes`. Created documents get their
+    stable id; deleting takes no source line."""
+    doc_id = F.coalesce("doc_id", stable_doc_id())
+    target = F.to_json(F.struct(F.lit(index).alias("_index"), F.lit(doc_type).alias("_type"), doc_id.alias("_id")))
+    document = F.to_json(F.struct("preferred", "origin", "type", "normalized"))
+    source = F.when(F.col("action") == "create", document).when(F.col("action") == "update", F.concat(F.lit('{"doc":'), document, F.lit("}")))
+    return changed.select(F.concat(F.lit('{"'), "action", F.lit('":'), target, F.lit("}")).alias("action"), source.alias("source"))
+
+
+def apply_changes(index: DataFrame, changed: DataFrame, run_time) -> DataFrame:
+    """The index once `changes` are loaded at `run_time`."""
+    written = changed.where("action != 'delete'").select(
+        F.coalesce("doc_id", stable_doc_id()).alias("doc_id"), "preferred", "origin", "type", "normalized",
+        F.lit(run_time).cast("timestamp").alias("loaded_at"),
+    )
+    same = index.join(changed.select("doc_id"), "doc_id", "left_anti").select(*INDEX_COLUMNS)
+    return same.unionByName(written)
+
+
+def parse_bulk_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents (doc_id, preferred, origin, type, normalized) of bulk-load records, and
+    the damaged lines (line, problem).
+
+    A record is an action line and all lines up to the next one, as `read_bulk_records`
+    gives them. Problems: 'bad_action' and 'bad_source' for lines that don't parse,
+    'no_partner' for an action without a source line and for further lines.
+    """
+    bad = f"{CORRUPT_FIELD} string"
+    lines = F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda line: line != "")
+    parts = records.select(F.get("lines", 0).alias("action"), lines.alias("rest")).withColumn("source", F.get("rest", 0))
+    parsed = parts.select(
+        "action", "source", "rest",
+        F.from_json("action", f"index struct<_index string, _type string, _id string>, {bad}", JSON_OPTIONS).alias("a"),
+        F.from_json("source", f"preferred boolean, origin string, type string, normalized string, {bad}", JSON_OPTIONS).alias("s"),
+    )
+    action_ok = F.coalesce(F.col("a")[CORRUPT_FIELD].isNull() & F.col("a.index._id").isNotNull(), F.lit(False))
+    source_ok = F.coalesce(F.col("s")[CORRUPT_FIELD].isNull() & F.col("s.origin").isNotNull() & F.col("s.type").isNotNull(), F.lit(False))
+    documents = parsed.where(action_ok & source_ok).select(
+        F.col("a.index._id").alias("doc_id"), "s.preferred", "s.origin", "s.type", "s.normalized"
+    )
+
+    def problem(line, name: str, when):
+        return F.when(when, F.struct(line.alias("line"), F.lit(name).alias("problem")))
+
+    found = F.array(
+        problem(F.col("action"), "bad_action", (F.col("action") != "") & ~action_ok),
+        problem(F.col("action"), "no_partner", action_ok & F.col("source").isNull()),
+        problem(F.col("source"), "bad_source", F.col("source").isNotNull() & ~source_ok),
+        problem(F.col("source"), "no_partner", source_ok & ~action_ok),
+    )
+    further = F.transform(F.slice("rest", 2, 1 << 30), lambda line: F.struct(line.alias("line"), F.lit("no_partner").alias("problem")))
+    damaged = parsed.select(F.inline(F.concat(F.array_compact(found), F.coalesce(further, F.array_compact(F.slice(found, 1, 0))))))
+    return documents, damaged
+
+
+def compare_with_dictionary(documents: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Each (type, origin) of either side with its document and status: missing, extra,
+    repeated, different or ok (the first that applies)."""
+    loaded = documents.groupBy("type", "origin").agg(
+        F.min(F.struct("doc_id", "preferred", "normalized")).alias("doc"), F.count(F.lit(1)).alias("documents")
+    )
+    wanted = dictionary.select("type", "origin", F.struct("preferred", "normalized").alias("wanted"))
+    both = loaded.join(wanted, ["type", "origin"], "full")
+    same = F.struct("doc.preferred", "doc.normalized").eqNullSafe(F.col("wanted"))
+    status = (
+        F.when(F.col("documents").isNull(), "missing").when(F.col("wanted").isNull(), "extra")
+        .when(F.col("documents") > 1, "repeated").when(~same, "different").otherwise("ok")
+    )
+    return both.select(
+        "type", "origin", "doc.doc_id", "doc.preferred", "doc.normalized",
+        F.coalesce("documents", F.lit(0)).cast("bigint").alias("documents"), status.alias("status"),
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlog.functions.keys import parse_decimal_long
@@ -266,3 +266,35 @@ def normalizer_impact(counts: DataFrame, normalizer: Callable[[Column], Column])
         F.col("now.term").alias("preferred"), F.col("then.term").alias("candidate_preferred"),
         (F.col("now.term") != F.col("then.term")).alias("changed"),
     )
+
+
+def preferred_drift(tagged: DataFrame, root: str) -> DataFrame:
+    """Clusters whose preferred spelling differs from the one of the date before.
+
+    A record's date is the folder right below `root` in its source_path, named
+    yyyy-MM-dd; records elsewhere are left out. Each date stands for itself and is
+    compared with the latest earlier one that has the cluster. `old_records` and
+    `new_records` count the new spelling on both dates.
+    """
+    below = F.when(
+        F.col("source_path").startswith(root.rstrip("/") + "/"), F.substring("source_path", len(root.rstrip("/")) + 2, 1 << 30)
+    )
+    dated = tagged.withColumn("date", F.regexp_extract(below, "^([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1))
+    counts = (
+        dated.where((F.col("date") != "") & F.col("term").isNotNull())
+        .groupBy("date", "type", "term").agg(F.count(F.lit(1)).alias("records"))
+        .select("date", "type", normalize_term("term").alias("normalized"), "term", "records")
+    )
+    best = counts.groupBy("date", "type", "normalized").agg(F.min(_best()).alias("best"))
+    # a cluster has at most one row per date here
+    dates = Window.partitionBy("type", "normalized").orderBy("date")
+    changed = best.select(
+        "type", "normalized", F.lag("date").over(dates).alias("from_date"), F.col("date").alias("to_date"),
+        F.lag("best.term").over(dates).alias("old_preferred"), F.col("best.term").alias("new_preferred"),
+        (-F.col("best.neg_records")).alias("new_records"),
+    ).where("old_preferred != new_preferred")
+    before = counts.select("type", F.col("date").alias("from_date"), F.col("term").alias("new_preferred"), F.col("records").alias("old_records"))
+    return changed.join(before, ["type", "from_date", "new_preferred"], "left").select(
+        "type", "normalized", "from_date", "to_date", "old_preferred", "new_preferred",
+        F.coalesce("old_records", F.lit(0)).alias("old_records"), "new_records",
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from termlog.functions.keys import parse_decimal_long
 from termlog.functions.times import MS_PER_DAY
 from termlog.operators.joins import broadcast_if_small
+from termlog.session import cut_lineage
 
 
 def validate_runs(runs: DataFrame) -> DataFrame:
@@ -142,92 +143,78 @@ def wanted_events(lines: DataFrame, valid_runs: DataFrame, max_broadcast_rows: i
     return wanted_rows(lines, valid_runs, max_broadcast_rows).select("output", "directory", "line")
 
 
-def days_to_rerun(valid_runs: DataFrame) -> DataFrame:
-    """(output, day, prefix, asked) whose requested time is not all inside finished
+def days_to_rerun(valid_runs: DataFrame, event_days: DataFrame) -> DataFrame:
+    """(output, day, asked): the days whose wanted events are not all inside finished
     successful windows of that output and prefix.
 
-    Each valid request window is cut into day pieces; a piece is satisfied when
-    one merged interval of finished SUCCEEDED windows contains it.
+    `event_days` has (prefix, day) for each UTC day on which a producer logged
+    something. Only these are looked at, so a window may be of any length.
     """
-    req = request_windows(valid_runs).where(F.col("end_ms") > F.col("start_ms"))
+    req = request_windows(valid_runs)
+    wanted = merge_intervals(req, ["output", "prefix"])
     done = merge_intervals(
         req.where((F.col("status") == "SUCCEEDED") & F.col("finished_at").isNotNull()), ["output", "prefix"]
     ).select("output", "prefix", F.col("start_ms").alias("ok_start"), F.col("end_ms").alias("ok_end"))
-    first = F.floor(F.col("start_ms") / MS_PER_DAY).cast("bigint")
-    last = F.floor((F.col("end_ms") - 1) / MS_PER_DAY).cast("bigint")
-    pieces = req.select(
-        "output", "prefix", "start_ms", "end_ms", F.explode(F.sequence(first, last)).alias("d")
-    ).select(
-        "output",
-        "prefix",
-        F.col("d").alias("day"),
-        F.greatest("start_ms", F.col("d") * MS_PER_DAY).alias("p_start"),
-        F.least("end_ms", (F.col("d") + 1) * MS_PER_DAY).alias("p_end"),
+    day_start = F.col("day") * MS_PER_DAY
+    pieces = (
+        event_days.join(wanted, "prefix")
+        .where((F.col("start_ms") < day_start + MS_PER_DAY) & (F.col("end_ms") > day_start))
+        .select(
+            "output", "prefix", "day",
+            F.greatest("start_ms", day_start).alias("p_start"), F.least("end_ms", day_start + MS_PER_DAY).alias("p_end"),
+        )
     )
-    covered = pieces.join(done, ["output", "prefix"]).where(
-        (F.col("ok_start") <= F.col("p_start")) & (F.col("ok_end") >= F.col("p_end"))
-    ).select("output", "prefix", "day", "p_start", "p_end")
-    open_pieces = pieces.join(covered, ["output", "prefix", "day", "p_start", "p_end"], "left_anti")
-    # what is asked of each day, so that a later request for more shows as a change
-    asked = pieces.distinct().groupBy("output", "day").agg(
-        F.bit_xor(F.xxhash64("prefix", "p_start", "p_end")).alias("asked")
+    inside = (F.col("ok_start") <= F.col("p_start")) & (F.col("ok_end") >= F.col("p_end"))
+    covered = pieces.join(done, ["output", "prefix"], "left").groupBy("output", "prefix", "day", "p_start", "p_end").agg(
+        F.coalesce(F.bool_or(inside), F.lit(False)).alias("covered")
     )
-    return open_pieces.select("output", "prefix", "day").distinct().join(asked, ["output", "day"])
+    # what is asked of each day, so that a later request for more shows as a change
+    return covered.groupBy("output", "day").agg(
+        F.bit_xor(F.xxhash64("prefix", "p_start", "p_end")).alias("asked"), F.bool_and("covered").alias("covered")
+    ).where(~F.col("covered")).drop("covered")
 
 
-def rerun_archive(
-    spark,
-    archived_rows: DataFrame,
-    valid_runs: DataFrame,
-    target_root,
-    outcome_log: str,
-) -> list[dict]:
+def rerun_archive(spark, archived_rows: DataFrame, valid_runs: DataFrame, target_root, outcome_log: str) -> list[dict]:
     """Bring archive roots to what their valid requests ask for.
 
-    Only (output, day) folders with requested time lacking a finished
-    successful run are rewritten, and each is written complete: every wanted
-    event of that day and output, whatever request asked for it, once. The
-    folders go under `target_root(output)`, a fresh root the caller names, so
-    partial files of stopped runs are superseded without touching them. Each
-    (output, day) written is recorded in `outcome_log` with a digest of all that
-    is asked of that day; a day recorded with the same digest is skipped, so running
-    again changes nothing, and a day of which more is asked later is written anew.
+    Only days of an output with requested events that no finished successful run has
+    written are done again, and each is written complete: every wanted event of that
+    day and output, whatever request asked for it, once. Under `target_root(output)`
+    the new files take the place of those in the day's folders, so what stopped runs
+    left there no longer shows. Each (output, day) written is recorded in
+    `outcome_log` with a digest of all that is asked of that day; a day recorded with
+    the same digest is skipped, so running again changes nothing, and a day of which
+    more is asked later is written anew.
     """
     from termlog.plans.archive import PARTITION_COLUMNS
-    from termlog.sinks.files import write_bare_partitioned
+    from termlog.sinks.files import finish_stopped_runs, write_bare_partitioned
 
-    todo = days_to_rerun(valid_runs).select("output", "day", "asked").distinct()
+    rows = archived_rows.withColumn("day", F.floor(F.col("key_ms") / MS_PER_DAY).cast("bigint"))
+    days = cut_lineage(rows.select("prefix", "day", "h_yearmonthday").distinct())
+    todo = days_to_rerun(valid_runs, days.select("prefix", "day"))
     try:
         done = spark.read.parquet(outcome_log).where(F.col("status") == "SUCCEEDED").select("output", "day", "asked")
         todo = todo.join(done, ["output", "day", "asked"], "left_anti")
     except Exception as e:
         if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
             raise
-    todo = broadcast_if_small(todo, 1_000_000)
-    per_output = (
-        wanted_rows(archived_rows, valid_runs)
-        .withColumn("day", F.floor(F.col("key_ms") / MS_PER_DAY).cast("bigint"))
-        .join(todo, ["output", "day"], "left_semi")
-    )
+    # one row per archive root and day, read again after the root has changed
+    todo = cut_lineage(todo)
+    wanted = wanted_rows(rows, valid_runs).join(todo, ["output", "day"], "left_semi")
     outcomes = []
-    outputs = [r.output for r in todo.select("output").distinct().collect()]
-    for output in outputs:
-        part = per_output.where(F.col("output") == output)
+    for output in [r.output for r in todo.select("output").distinct().collect()]:
+        own = todo.where(F.col("output") == output)
+        part = wanted.where(F.col("output") == output)
         target = target_root(output)
-        folders = write_bare_partitioned(part, target, PARTITION_COLUMNS, "line")
-        days = part.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
-        log = (
-            todo.where(F.col("output") == output)
-            .join(days, "day", "left")
-            .select(
-                F.lit(output).alias("output"),
-                "day",
-                "asked",
-                F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-                F.lit(target).alias("target"),
-                F.lit("SUCCEEDED").alias("status"),
-                F.current_timestamp().alias("recorded_at"),
-            )
+        finish_stopped_runs(spark, target)
+        names = {r.h_yearmonthday for r in days.join(own, "day", "left_semi").select("h_yearmonthday").distinct().collect()}
+        folders = write_bare_partitioned(
+            part, target, PARTITION_COLUMNS, "line", replaces=lambda folder, names=names: folder.rsplit("/", 1)[-1] in names
+        )
+        lines = part.groupBy("day").agg(F.count(F.lit(1)).alias("lines"))
+        log = own.join(lines, "day", "left").select(
+            "output", "day", "asked", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+            F.lit(target).alias("target"), F.lit("SUCCEEDED").alias("status"), F.current_timestamp().alias("recorded_at"),
         )
         log.write.mode("append").parquet(outcome_log)
         outcomes.append({"output": output, "target": target, "folders": len(folders)})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termlog.functions.keys import decode_qualifier, decode_row_key
 from termlog.functions.logtypes import API_ACCESS, SYSLOG
 from termlog.operators import events as E
+from termlog.operators import payloads
 from termlog.operators import producers as P
 from termlog.queries.common import table
 from termlog.sources import cells as C
@@ -330,3 +331,9 @@ SELECT j.prefix, j.type, coalesce(j.cells, 0) AS cells,
             WHEN j.cells IS NOT NULL THEN 'unregistered' ELSE 'silent' END AS status
 FROM j
 """
+
+
+def payload_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member that payloads of the log family contain, by qualifier, place and kind."""
+    log_family = cells(spark, tables_dir).where(F.col("family") == C.LOG_FAMILY)
+    return payloads.field_inventory(C.newest_versions(log_family, keys=("rowkey", "qualifier")))

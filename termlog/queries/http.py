@@ -9,7 +9,10 @@ from termlog.functions.logtypes import HTTP_ACCESS, LogType
 from termlog.operators import http as H
 from termlog.operators.events import flattened_log
 from termlog.operators.graph import connected_components, pagerank
+from termlog.operators.syslog import error_context
 from termlog.queries.cells import cells
+from termlog.queries.common import scratch_dir
+from termlog.queries.logs import syslog_events
 
 HTTP_QUALIFIER = "p-http_access-json-1"
 
@@ -156,3 +159,15 @@ def http_event_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.
 def payload_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload timestamp against key time for HTTP events, per producer."""
     return H.clock_skew(http_events(spark, tables_dir, HTTP_WITH_PAYLOAD_TIME))
+
+
+def http_error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each failed request, the last error its host had logged before."""
+    return error_context(http_events(spark, tables_dir), syslog_events(spark, tables_dir))
+
+
+def http_pseudonymized_export(spark: SparkSession, tables_dir: str, secret: str = "demo-secret") -> DataFrame:
+    """Write the requests with pseudonyms as files for outside analysts, and read them back."""
+    path = scratch_dir(spark, "http-export")
+    H.pseudonymized(http_events(spark, tables_dir), secret).write.parquet(path)
+    return spark.read.parquet(path)

@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from termlog.operators import index as I
-from termlog.queries.common import table
+from termlog.queries.common import scratch_dir, table
 from termlog.queries.sqlparts import COUNTS, PREFERRED, TAGGED, norm
-from termlog.queries.terms import term_dictionary
+from termlog.queries.terms import search_bulk_lines, term_dictionary
+from termlog.session import cut_lineage
+from termlog.sinks.files import read_bulk_records, write_ndjson_pairs
 
 # Run time of the example merge.
 EXAMPLE_RUN_TIME = dt.datetime(2026, 12, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -75,3 +77,33 @@ SELECT r.type, r.normalized, r.term AS new_preferred, o.old_preferred
 FROM ranked r LEFT JOIN old o ON r.type = o.type AND r.normalized = o.normalized
 WHERE r.rn = 1 AND (o.old_preferred IS NULL OR o.old_preferred <> r.term)
 """
+
+
+def index_delta_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The changes that bring the index up to date, written as bulk-load files."""
+    changed = cut_lineage(I.changes(index_docs(spark, tables_dir), term_dictionary(spark, tables_dir)))
+    write_ndjson_pairs(I.change_lines(changed), scratch_dir(spark, "index-changes"))
+    return changed
+
+
+INDEX_DELTA_LOAD_SQL = f"""
+WITH {TAGGED}, {COUNTS}, {PREFERRED},
+dict AS (SELECT type, term AS origin, rn = 1 AS preferred, normalized FROM ranked),
+docs AS (
+  SELECT *, row_number() OVER (PARTITION BY type, origin ORDER BY loaded_at DESC, doc_id) AS place FROM index_docs
+)
+SELECT CASE WHEN d.doc_id IS NULL THEN 'create' WHEN d.place = 1 THEN 'update' ELSE 'delete' END AS action,
+       d.doc_id, t.type, t.origin,
+       CASE WHEN d.place > 1 THEN NULL ELSE t.preferred END AS preferred,
+       CASE WHEN d.place > 1 THEN NULL ELSE t.normalized END AS normalized
+FROM dict t LEFT JOIN docs d ON d.type = t.type AND d.origin = t.origin
+WHERE d.doc_id IS NULL OR d.place > 1 OR d.preferred <> t.preferred OR d.normalized <> t.normalized
+"""
+
+
+def index_bulk_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary's bulk-load files read back and compared with the dictionary."""
+    path = scratch_dir(spark, "bulk-files")
+    write_ndjson_pairs(search_bulk_lines(spark, tables_dir), path)
+    documents, _ = I.parse_bulk_records(read_bulk_records(spark, path))
+    return I.compare_with_dictionary(documents, term_dictionary(spark, tables_dir))

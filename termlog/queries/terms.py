@@ -319,3 +319,30 @@ UNION ALL SELECT 'origin', 'string', 'not_analyzed', count(DISTINCT origin), max
 UNION ALL SELECT 'type', 'string', 'not_analyzed', count(DISTINCT type), max(strlen(type)) FROM dictionary
 UNION ALL SELECT 'normalized', 'string', 'not_analyzed', count(DISTINCT normalized), max(strlen(normalized)) FROM dictionary
 """
+
+
+def term_source_drift(spark: SparkSession, tables_dir: str, root: str = "/data/terms") -> DataFrame:
+    """Clusters whose preferred spelling changed from one date of term files to the next."""
+    return T.preferred_drift(tagged(spark, tables_dir), root)
+
+
+TERM_SOURCE_DRIFT_SQL = f"""
+WITH {TAGGED},
+counts AS (
+  SELECT regexp_extract(source_path, '^/data/terms/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/', 1) AS date,
+         type, {norm('term')} AS normalized, term, count(*) AS records
+  FROM tagged WHERE term IS NOT NULL GROUP BY ALL
+),
+best AS (
+  SELECT date, type, normalized, arg_min(term, (-records, term)) AS term, max(records) AS records
+  FROM counts WHERE date <> '' GROUP BY ALL
+),
+pairs AS (
+  SELECT *, lag(date) OVER w AS from_date, lag(term) OVER w AS old_term FROM best
+  WINDOW w AS (PARTITION BY type, normalized ORDER BY date)
+)
+SELECT p.type, p.normalized, p.from_date, p.date AS to_date, p.old_term AS old_preferred, p.term AS new_preferred,
+       coalesce(c.records, 0) AS old_records, p.records AS new_records
+FROM pairs p LEFT JOIN counts c ON c.date = p.from_date AND c.type = p.type AND c.term = p.term
+WHERE p.old_term <> p.term
+"""
