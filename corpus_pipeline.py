@@ -41,7 +41,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of equal texts keep the document with the smallest id; of repeated rows keep one."""
     found = stored(exact_duplicates(docs), "exact-copies")
-    twice = found.where("kept and n_rows > 1").select("doc_id")
+    # stored, so that Spark sees how few they are and leaves the texts in place
+    twice = stored(found.where("kept and n_rows > 1").select("doc_id"), "repeated-rows")
     once = docs.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
     return without(docs, found.where("not kept").select("doc_id").union(twice)).unionByName(once)
 
