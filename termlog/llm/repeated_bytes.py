@@ -2,7 +2,8 @@
 
 A document's strings are compared in stretches: neighbouring strings that share
 their least run of a few bytes. Copied passages consist of equal stretches but for
-their two ends, so single strings are compared only there.
+their two ends, so single strings are compared only there, and of these only the
+ones that share a longer run with another document.
 """
 
 from __future__ import annotations
@@ -59,6 +60,7 @@ def remove_repeated_bytes(
     text_col: str = "text",
     window: int = 100,
     run: int = 32,
+    long_run: int = 84,
 ) -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans, kept.
 
@@ -66,13 +68,15 @@ def remove_repeated_bytes(
     starts earlier: in a document with a smaller id, or before it in the same one.
     Strings may overlap, never cross documents, and are judged on the input.
     `n_spans` counts the removed runs; `kept` has the remaining bytes. Candidates
-    are strings whose least run of `run` bytes occurs in two documents.
+    are strings whose least run of `run` bytes occurs in two documents; those left
+    over after whole stretches were compared must also share their least run of
+    `long_run` bytes.
 
     A null text is empty. Rows with a null id lose only what they repeat of
     themselves and cause no others to lose anything. Repeated rows are repeated and
     do not count against each other. No rows give no rows.
     """
-    run = min(run, window)
+    run, long_run = min(run, window), min(long_run, window)
 
     def shared_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,15 +94,20 @@ def remove_repeated_bytes(
                 yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", "name", "stretch"])
 
     def open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def of(texts: pa.Array, open_ones: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+        """The strings of open stretches: their least long runs or, once these are compared, the strings that share one."""
+
+        def of(texts: pa.Array, open_ones: pa.Array, shared_runs: pa.Array | None) -> Iterator[tuple[int, np.ndarray]]:
             for i, (packed, known) in enumerate(zip(texts, open_ones)):
                 hashes = hashes_of_bytes(unpacked(packed.as_py()))
                 strings = window_hashes(hashes, window)
                 _, digests, sizes = stretches(hashes, strings, run, window)
-                yield i, strings[np.repeat(among(digests, known), sizes)]
+                still_open = np.repeat(among(digests, known), sizes)
+                runs = window_names(hashes, long_run, window)[still_open]
+                yield i, runs if shared_runs is None else strings[still_open][among(runs, shared_runs[i])]
 
         for batch in batches:
-            yield from name_rows(batch.column(0), of(batch.column(1), batch.column(2)))
+            shared_runs = batch.column(3) if batch.num_columns > 3 else None
+            yield from name_rows(batch.column(0), of(batch.column(1), batch.column(2), shared_runs))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,9 +144,16 @@ def remove_repeated_bytes(
         F.collect_list(F.when(F.col("first") < F.col("id"), F.col("stretch"))).alias("gone"),
         F.collect_list(F.when((F.col("first") == F.col("id")) & F.col("several"), F.col("stretch"))).alias("open"),
     )
-    table = stored(table.drop("names").join(lists, "id", "left"), "judged-stretches")
-    strings = table.where("size(open) > 0 and copy is null").select("id", "packed", "open").mapInArrow(open_strings, f"id {kind}, name long")
-    marked = table.drop("open").join(shared_names(stored(strings, "open-strings"), later_only=True), "id", "left")
-    return marked.select("id", "packed", "copy", "gone", "names").mapInArrow(
+    # Only ids and hashes are stored from here on; each step joins them to the one stored copy of the texts.
+    lists = stored(lists, "judged-stretches")
+    texts = table.select("id", "packed", "copy")
+    names = f"id {kind}, name long"
+    undecided = lists.where("size(open) > 0").select("id", "open")
+    runs = stored(texts.where("copy is null").join(undecided, "id").select("id", "packed", "open").mapInArrow(open_strings, names), "long-runs")
+    undecided = stored(undecided.join(shared_names(runs, later_only=False), "id"), "shared-long-runs")
+    strings = texts.where("copy is null").join(undecided, "id").select("id", "packed", "open", "names").mapInArrow(open_strings, names)
+    repeated = shared_names(stored(strings, "open-strings"), later_only=True)
+    marks = stored(lists.select("id", "gone").join(repeated, "id", "left"), "repeated-strings")
+    return texts.join(marks, "id", "left").select("id", "packed", "copy", "gone", "names").mapInArrow(
         cut, f"`{id_col}` {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
