@@ -72,6 +72,36 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return hashes
 
 
+#: Powers of an odd number modulo 2^64 and their inverses, for pieces of this many items.
+PIECE = 1 << 14
+BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = (
+    np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(2 * PIECE, step, np.uint64)]))
+    for step in (BASE, pow(BASE, -1, 1 << 64))
+)
+
+
+def rolling_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of `size` consecutive items, like `window_hashes`, at the same cost for every size.
+
+    A run's hash is a polynomial of its items: the difference of two running sums,
+    shifted to where the run begins. Long inputs are taken in overlapping pieces.
+    """
+    if size > PIECE:
+        return window_hashes(hashes, size)
+    found = [np.zeros(0, np.uint64)]
+    for at in range(0, max(len(hashes) - size + 1, 0), PIECE):
+        items = hashes[at : at + PIECE + size - 1]
+        sums = np.zeros(len(items) + 1, np.uint64)
+        np.cumsum(items * POWERS[: len(items)], out=sums[1:])
+        runs = (sums[size:] - sums[:-size]) * INVERSES[: len(items) - size + 1]
+        runs ^= runs >> np.uint64(32)
+        runs *= np.uint64(0xC2B2AE3D27D4EB4F)
+        runs ^= runs >> np.uint64(29)
+        found.append(runs)
+    return found[1] if len(found) == 2 else np.concatenate(found)
+
+
 def sliding(best: np.ufunc, values: np.ndarray, size: int) -> np.ndarray:
     """The minimum or maximum of each run of `size` consecutive values."""
     length = 1

@@ -13,10 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlog.llm.common import covered, same_key_digest, stored, window_hashes
+from termlog.llm.common import covered, rolling_hashes, same_key_digest, stored
 from termlog.llm.repeated_windows import name_rows, shared_names, unpacked, window_names, with_candidates
 
 BYTE_HASHES = np.random.default_rng(1).integers(1 << 63, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,7 +35,15 @@ def among(values: np.ndarray, known: pa.Scalar) -> np.ndarray:
     """Which hashes are in a list column's value; none if that is null or empty."""
     if not known.is_valid or not len(known.values):
         return np.zeros(len(values), bool)
-    return np.isin(values.view(np.int64), known.values.to_numpy())
+    return pc.is_in(pa.array(values.view(np.int64)), value_set=known.values).to_numpy(zero_copy_only=False)
+
+
+def duplicated(values: np.ndarray) -> np.ndarray:
+    """Which values have occurred before; texts mostly repeat nothing, which a sort shows at once."""
+    ordered = np.sort(values)
+    if (ordered[1:] == ordered[:-1]).any():
+        return pd.Series(values).duplicated().to_numpy()
+    return np.zeros(len(values), bool)
 
 
 def stretches(hashes: np.ndarray, strings: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,7 +52,7 @@ def stretches(hashes: np.ndarray, strings: np.ndarray, length: int, window: int)
     `strings` has the hash of each string of `window` bytes. At most `window` of them
     make a stretch, so its first and last string together hold all its bytes.
     """
-    names = window_names(hashes, length, window)
+    names = window_names(hashes, length, window, rolling_hashes)
     first = np.flatnonzero(np.diff(names, prepend=~names[:1]))
     parts = -(-np.diff(first, append=len(names)) // window)
     within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -83,11 +92,11 @@ def remove_repeated_bytes(
             found = []
             for packed, known in zip(*batch.columns[1:]):
                 hashes = hashes_of_bytes(unpacked(packed.as_py()))
-                names, digests, _ = stretches(hashes, window_hashes(hashes, window), run, window)
+                names, digests, _ = stretches(hashes, rolling_hashes(hashes, window), run, window)
                 digests, one_each = np.unique(digests, return_index=True)
-                names = names[one_each].view(np.int64)
-                shared = np.isin(names, known.values.to_numpy())
-                found.append((names[shared], digests[shared].view(np.int64)))
+                names = names[one_each]
+                shared = among(names, known)
+                found.append((names[shared].view(np.int64), digests[shared].view(np.int64)))
             if found:
                 ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(names) for names, _ in found])))
                 columns = [pa.array(np.concatenate(column)) for column in zip(*found)]
@@ -99,11 +108,12 @@ def remove_repeated_bytes(
         def of(texts: pa.Array, open_ones: pa.Array, shared_runs: pa.Array | None) -> Iterator[tuple[int, np.ndarray]]:
             for i, (packed, known) in enumerate(zip(texts, open_ones)):
                 hashes = hashes_of_bytes(unpacked(packed.as_py()))
-                strings = window_hashes(hashes, window)
+                strings = rolling_hashes(hashes, window)
                 _, digests, sizes = stretches(hashes, strings, run, window)
                 still_open = np.repeat(among(digests, known), sizes)
-                runs = window_names(hashes, long_run, window)[still_open]
-                yield i, runs if shared_runs is None else strings[still_open][among(runs, shared_runs[i])]
+                runs = window_names(hashes, long_run, window, rolling_hashes)[still_open]
+                # neighbouring strings mostly share their run
+                yield i, runs[np.diff(runs, prepend=~runs[:1]) != 0] if shared_runs is None else strings[still_open][among(runs, shared_runs[i])]
 
         for batch in batches:
             shared_runs = batch.column(3) if batch.num_columns > 3 else None
@@ -117,8 +127,8 @@ def remove_repeated_bytes(
                 gone = np.full(len(text), copy.is_valid and len(text) >= window)
                 if len(text) >= window and not copy.is_valid:
                     hashes = BYTE_HASHES[text]
-                    strings = window_hashes(hashes, window)
-                    again = pd.Series(strings).duplicated().to_numpy() | among(strings, gone_strings)
+                    strings = rolling_hashes(hashes, window)
+                    again = duplicated(strings) | among(strings, gone_strings)
                     if gone_stretches.is_valid and len(gone_stretches.values):
                         _, digests, sizes = stretches(hashes, strings, run, window)
                         again = again | np.repeat(among(digests, gone_stretches), sizes)
@@ -132,7 +142,7 @@ def remove_repeated_bytes(
                 [batch.column(0), *columns, pa.array(kept, pa.binary())], names=[id_col, "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    table = with_candidates(docs, id_col, text_col, content, hashes_of_bytes, window, run)
+    table = with_candidates(docs, id_col, text_col, content, hashes_of_bytes, window, run, rolling_hashes)
     kind = table.schema["id"].dataType.simpleString()
     searched = table.where("names is not null and copy is null").select("id", "packed", "names")
     found = stored(searched.mapInArrow(shared_stretches, f"id {kind}, name long, stretch long"), "stretches")

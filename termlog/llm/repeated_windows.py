@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from termlog.llm.common import covered, same_key_digest, sliding, split_words, stored, window_hashes, word_hashes
 
 
-def window_names(hashes: np.ndarray, length: int, window: int) -> np.ndarray:
+Hashing = Callable[[np.ndarray, int], np.ndarray]
+
+
+def window_names(hashes: np.ndarray, length: int, window: int, hashing: Hashing = window_hashes) -> np.ndarray:
     """For each run of `window` words the least hash of the runs of `length` words in it.
 
     Equal windows have equal names at every length, and neighbouring windows mostly
     share one, so far fewer names than words have to be compared. At the full
     length the name is the window's own hash.
     """
-    return sliding(np.minimum, window_hashes(hashes, length), window - length + 1)
+    return sliding(np.minimum, hashing(hashes, length), window - length + 1)
 
 
 def name_rows(ids: pa.Array, found: Iterator[tuple[int, np.ndarray]], at_once: int = 1 << 18) -> Iterator[pa.RecordBatch]:
@@ -55,11 +58,12 @@ def shared_names(names: DataFrame, later_only: bool) -> DataFrame:
 
 def with_candidates(
     docs: DataFrame, id_col: str, text_col: str, pack: Callable[[str | None], bytes], items: Callable[[bytes], np.ndarray],
-    window: int, length: int,
+    window: int, length: int, hashing: Hashing = window_hashes,
 ) -> DataFrame:
     """(id, packed, names, copy): each text with the names of its windows, by runs of `length` units, that occur again.
 
-    `pack` gives a text's content and `items` one hash for each unit of it. `copy`
+    `pack` gives a text's content, `items` one hash for each unit of it and `hashing`
+    one for each run of units. `copy`
     marks texts whose whole content a smaller id has.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -70,7 +74,7 @@ def with_candidates(
             for row, text in enumerate(texts):
                 hashes = items(pack(text.as_py()))
                 if len(hashes) >= window:
-                    yield row, window_names(hashes, length, window)
+                    yield row, window_names(hashes, length, window, hashing)
 
         for batch in batches:
             yield from name_rows(batch.column(0), names(batch.column(1)))
