@@ -55,6 +55,21 @@ def url_tokens(url: Column) -> Column:
     )
 
 
+def twins(labelled: DataFrame, min_support: float) -> DataFrame:
+    """One row with a map from each frequent token to the first of those in exactly the same URLs.
+
+    A set of n such tokens would make 2^n combinations that all say the same. At most
+    1 / `min_support` times the tokens of a URL are frequent.
+    """
+    least = min_support * labelled.count()
+    tokens = labelled.select("tokens", F.monotonically_increasing_id().alias("row")).select("row", F.explode("tokens").alias("token"))
+    where = [F.count("*").alias("urls"), F.bit_xor(F.xxhash64("row")).alias("rows"), F.bit_xor(F.xxhash64("row", F.lit(1))).alias("again")]
+    frequent = stored(tokens.groupBy("token").agg(*where).where(F.col("urls") >= least), "frequent-tokens")
+    first = frequent.groupBy("urls", "rows", "again").agg(F.min("token").alias("first"))
+    others = frequent.join(first, ["urls", "rows", "again"]).where("token != first")
+    return others.agg(F.map_from_entries(F.collect_list(F.struct("token", "first"))).alias("twins"))
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """(tokens, verdict, confidence, support, key): rules from (tokens, verdict) rows.
 
@@ -87,7 +102,7 @@ def filter_urls(
     combinations; a combination counts from `min_support` of the labelled URLs and
     `min_confidence` on. A URL that no listed rule fits takes the verdict of the
     mined rule of highest confidence (then support, then `block`) whose tokens it
-    has, or `allow`.
+    has, or `allow`. Tokens that always occur together count as one.
 
     Null URLs and URLs without `://` have an empty host and path. Repeated rows are
     repeated in the result. No rows give no rows.
@@ -108,6 +123,10 @@ def filter_urls(
     if labelled.isEmpty():
         mined = open_urls.select(F.xxhash64("tokens").alias("set"), F.lit(None).cast("string").alias("mined")).limit(0)
     else:
+        known = judged.withColumn("twins", stored(twins(labelled, min_support), "equal-tokens").scalar())
+        merged = F.transform("tokens", lambda token: F.coalesce(F.try_element_at("twins", token), token))
+        known = known.withColumn("tokens", F.array_distinct(merged)).drop("twins")
+        labelled, open_urls = known.where("verdict is not null"), known.where("verdict is null")
         index = stored(mine_rules(labelled, min_support, min_confidence), "url-rules").withColumnsRenamed(
             {"tokens": "needed", "verdict": "mined"}
         )

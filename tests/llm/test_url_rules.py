@@ -53,3 +53,12 @@ def test_mined_rules_match_all_combinations(spark):
                     if set(c) <= tokens(url) and n >= 0.05 * len(labelled) and n >= 0.9 * alone[c]]
             assert got[url] == (max(fits)[3] if fits else "allow"), url
     assert got["http://x.com/ads/1"] == "block" and got["http://x.com/talk/2"] == "allow"
+
+
+def test_many_shared_parts(spark):
+    shared = "/".join(f"part{chr(97 + i)}" for i in range(26))
+    urls = [f"http://h{i}.net/{shared}/{i}" for i in range(200)] + [f"http://h.example.net/en/{i}" for i in range(200)]
+    urls += ["http://x.com/partc", f"http://x.com/{shared}", "http://x.com/other"]
+    pages = spark.createDataFrame([(u, u) for u in urls], "page_id string, url string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages, RULES).collect()}
+    assert [got[u] for u in urls[-3:]] == ["block", "block", "allow"]
