@@ -17,7 +17,7 @@ SCHEMA = "rowkey string, family string, qualifier string, cell_ts bigint, value
 
 # An HTTP access payload with invented addresses, cookies and agent.
 HTTP_PAYLOAD = {
-    "id": "-", "timestamp": "2013-05-29T11:55:00+0200", "pid": "1",
+    "id": "-", "timestamp": "2026-09-21T19:00:01+0200", "pid": "1",
     "ip": {"remote": "192.0.2.1", "local": "192.0.2.2"},
     "request": {"client": "192.0.2.2", "method": "GET", "path": "/home", "query": "?page=2",
                 "protocol": "HTTP/1.1",
@@ -26,8 +26,8 @@ HTTP_PAYLOAD = {
                             "Cookie": {"JSESSIONID": "session-1", "rememberMe": "remember-1"}}},
     "response": {"status": "200", "duration": "15", "size": "512", "Content-Type": "text/plain"},
 }
-SYSLOG_PAYLOAD = {"facility": "1", "severity": "1", "message": "boo"}
-TS = 1365783845643
+SYSLOG_PAYLOAD = {"facility": "1", "severity": "1", "message": "disk almost full"}
+TS = 1790010000123
 
 
 def cells(spark, rows):
@@ -38,14 +38,14 @@ def cells(spark, rows):
 @pytest.fixture
 def golden(spark):
     return cells(spark, [
-        (f"1-pool-apache-{TS}-myhost-573df45f", "system", "p-http_access-json-1", TS, json.dumps(HTTP_PAYLOAD, indent=2)),
-        (f"1-pool-unknown-{TS}-myhost-573df45c", "system", "p-syslog-json-1", TS, json.dumps(SYSLOG_PAYLOAD, indent=2)),
+        (f"1-shop-nginx-{TS}-web7-0000beef", "system", "p-http_access-json-1", TS, json.dumps(HTTP_PAYLOAD, indent=2)),
+        (f"1-shop-cron-{TS}-web7-0000cafe", "system", "p-syslog-json-1", TS, json.dumps(SYSLOG_PAYLOAD, indent=2)),
     ])
 
 
 def test_golden_archive(spark, golden):
     out = tempfile.mkdtemp(prefix="archive-") + "/root"
-    counts = archive_logs(spark, golden, (out, str(TS - 1), str(TS + 1), "pool-apache,pool-unknown"))
+    counts = archive_logs(spark, golden, (out, str(TS - 1), str(TS + 1), "shop-nginx,shop-cron"))
     assert counts["written"] == 2 and counts["rejected"] == 0 and counts["scanned"] == 2
     found = {}
     for dirpath, _, files in os.walk(out):
@@ -57,11 +57,11 @@ def test_golden_archive(spark, golden):
             if text:
                 found.setdefault(os.path.relpath(dirpath, out), []).extend(text.splitlines())
     assert found == {
-        "http_access/1/2013/2013-04-12": ["\t".join([
-            "573df45f", str(TS), "-", "/home", "?page=2", "HTTP/1.1", "http://example.com/a",
+        "http_access/1/2026/2026-09-21": ["\t".join([
+            "0000beef", str(TS), "-", "/home", "?page=2", "HTTP/1.1", "http://example.com/a",
             "Agent/1.0 (test, like this)", "198.51.100.7, 203.0.113.9", "session-1", "remember-1",
             "200", "15", "512", "text/plain"])],
-        "syslog/1/2013/2013-04-12": ["\t".join(["573df45c", str(TS), "1", "1", "boo"])],
+        "syslog/1/2026/2026-09-21": ["\t".join(["0000cafe", str(TS), "1", "1", "disk almost full"])],
     }
     back = readback(read_lines(spark, out, 4)).collect()
     assert len(back) == 2 and all(r.ok for r in back)
@@ -70,12 +70,12 @@ def test_golden_archive(spark, golden):
 def test_golden_day_does_not_follow_session_zone(spark, golden):
     spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
-        dirs = {r.directory for r in archive_lines(golden, ["pool-apache", "pool-unknown"], TS - 1, TS + 1).collect()}
+        dirs = {r.directory for r in archive_lines(golden, ["shop-nginx", "shop-cron"], TS - 1, TS + 1).collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert dirs == {"http_access/1/2013/2013-04-12", "syslog/1/2013/2013-04-12"}
-    tokyo = {r.directory for r in archive_lines(golden, ["pool-apache", "pool-unknown"], TS - 1, TS + 1, tz="Asia/Tokyo").collect()}
-    assert tokyo == {"http_access/1/2013/2013-04-13", "syslog/1/2013/2013-04-13"}
+    assert dirs == {"http_access/1/2026/2026-09-21", "syslog/1/2026/2026-09-21"}
+    tokyo = {r.directory for r in archive_lines(golden, ["shop-nginx", "shop-cron"], TS - 1, TS + 1, tz="Asia/Tokyo").collect()}
+    assert tokyo == {"http_access/1/2026/2026-09-22", "syslog/1/2026/2026-09-22"}
 
 
 def test_arguments_are_checked():
