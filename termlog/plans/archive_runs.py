@@ -174,6 +174,33 @@ def days_to_rerun(valid_runs: DataFrame, event_days: DataFrame) -> DataFrame:
     ).where(~F.col("covered")).drop("covered")
 
 
+def purgeable_cells(written: DataFrame, log_cells: DataFrame, valid_runs: DataFrame, output: str) -> DataFrame:
+    """(rowkey, qualifier, directory, versions, run_id): cells whose event is surely in the archive.
+
+    `written` has the events that an archive run writes (rowkey, qualifier, cell_ts,
+    directory, prefix, key_ms). One counts once a successful request for `output` asked
+    for its producer and time after its newest version had been written; `run_id` is the
+    last such request. `versions` counts the cell's versions in `log_cells`.
+
+    Requests are first spread over the days on which their producers logged something,
+    so an event only meets the requests of its own day.
+    """
+    day = F.floor(F.col("key_ms") / MS_PER_DAY).alias("day")
+    done = request_windows(valid_runs).where((F.col("output") == output) & (F.col("status") == "SUCCEEDED")).select(
+        "prefix", "run_id", "start_ms", "end_ms", F.unix_micros("submitted_at").alias("submitted")
+    )
+    days = written.select("prefix", day).distinct()
+    day_start = F.col("day") * MS_PER_DAY
+    asked = days.join(done, "prefix").where((F.col("start_ms") < day_start + MS_PER_DAY) & (F.col("end_ms") > day_start))
+    covered = written.select("*", day).join(asked, ["prefix", "day"]).where(
+        (F.col("key_ms") >= F.col("start_ms")) & (F.col("key_ms") < F.col("end_ms"))
+        & (F.col("cell_ts") < F.col("submitted") / 1000)
+    )
+    last = covered.groupBy("rowkey", "qualifier", "directory").agg(F.max(F.struct("submitted", "run_id"))["run_id"].alias("run_id"))
+    versions = log_cells.groupBy("rowkey", "qualifier").agg(F.count_distinct("cell_ts").alias("versions"))
+    return last.join(versions, ["rowkey", "qualifier"]).select("rowkey", "qualifier", "directory", "versions", "run_id")
+
+
 def rerun_archive(spark, archived_rows: DataFrame, valid_runs: DataFrame, target_root, outcome_log: str) -> list[dict]:
     """Bring archive roots to what their valid requests ask for.
 
