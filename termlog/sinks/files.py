@@ -11,7 +11,8 @@ its plan (`_pending-<run>.json`) under the root: what it wrote, and which files
 replaces. Carrying out the plan gives replaced files a hidden name, which Spark and
 Hadoop skip, moves the new files in and renames the plan to `_run-<run>.json`. A run
 that stops before the first step never shows; one that stops later is finished by
-the next run on that root. Nothing is deleted but the run's own staging folder.
+the next run on that root. Nothing is deleted but the run's own staging folder. Only
+one run at a time may write to a root.
 """
 
 from __future__ import annotations
