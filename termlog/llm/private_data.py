@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 
@@ -39,17 +40,27 @@ TOP_LEVEL = re.compile("[A-Za-z][A-Za-z0-9-]*$")
 GROUPS = re.compile(r"[0-9]+(?:([\x20.-])[0-9]+(?:\1[0-9]+)*)?")
 #: No phone number has more digits.
 MOST_DIGITS = 15
-#: Characters beside a candidate that decide whether its digit groups go on.
-NEAR = 16
-#: Invented data of each kind, and forms that look like it, so that there is always something to learn from.
-EXAMPLES = """Write to name@example.com or call +1 (555) 555-0100 today.
-+44 20 7946 0018
-192.0.2.44
-The card 4111 1111 1111 1111 was used from 198.51.100.7 again, then 5555555555554444 too.
-We bought 7 @ 2.50 each, order 4111 1111 1111 1112 and 5555555555554445, part 300.1.2.3 of it.
-1234 5678 9012 3456 7890
-"""
-FEATURES = ("kind", "length", "digits", "separators", "valid", "largest_part", "letter_before", "letter_after", "digit_near", "opens_line")
+#: Characters before and after a candidate in which words and digits are looked at.
+BEFORE, AFTER = 32, 16
+#: Words that speak for each kind of data when they stand near it.
+WORDS_FOR = tuple(map(frozenset, map(str.split, (
+    "mail email write contact reply reach address",
+    "ip host server client address from connected",
+    "card cards paid pay charged visa mastercard",
+    "call phone tel telephone fax mobile ring dial text",
+))))
+#: Words that stand near amounts, dates, scores, books, articles, steps and places.
+WORDS_AGAINST = frozenset(
+    "budget cost costs price total amount euros dollars euro dollar eur usd million population people units each "
+    "score scores points result results table isbn issn doi book order orders invoice part article tracking serial "
+    "version step steps section chapter page pages date dated met meet meeting lunch dinner see noon".split()
+)
+#: Endings that most addresses have.
+ENDINGS = frozenset("com org net edu gov info biz io de fr es it uk us eu ch at nl pl se ca au jp in br".split())
+FEATURES = (
+    "kind", "digits", "groups", "first_size", "second_size", "last_size", "year_or_isbn", "separators",
+    "separator_kinds", "known_ending", "letters_only", "digits_beside", "words_for", "words_against",
+)
 
 
 def luhn(digits: str) -> bool:
@@ -93,26 +104,31 @@ def is_valid(text: str, kind: int, m: re.Match) -> bool:
         return is_ip(re.sub("[^0-9.]", "", m[0]))
     if kind == 2:
         return luhn(re.sub("[^0-9]", "", m[0]))
-    first = max(0, m.start() - NEAR)
+    first = max(0, m.start() - AFTER)
     return all(
         sum(map(str.isdigit, run[0])) <= MOST_DIGITS
-        for run in GROUPS.finditer(text[first : m.end() + NEAR])
+        for run in GROUPS.finditer(text[first : m.end() + AFTER])
         if run.end() > m.start() - first and run.start() < m.end() - first
     )
 
 
 def described(text: str, kind: int, m: re.Match) -> dict:
-    """The FEATURES of a loose match."""
-    parts = [int(p) for p in re.findall("[0-9]{1,18}", m[0])]
-    before, after = text[max(0, m.start() - 3) : m.start()], text[m.end() : m.end() + 3]
+    """The FEATURES of a loose match: how it is written and what stands around it."""
+    parts = re.findall("[0-9]{1,18}", m[0])
+    sizes = [len(part) for part in parts] or [0]
+    separators = re.findall(r"[^\w]", m[0])
+    before, after = text[max(0, m.start() - BEFORE) : m.start()], text[m.end() : m.end() + AFTER]
+    beside = [*re.findall(r"([0-9]+)[\x20.-]$", before), *re.findall(r"^[\x20.-]([0-9]+)", after)]
+    words = set(re.findall("[a-z]+", f"{before} {after}".lower()))
     return {
-        "kind": kind, "length": m.end() - m.start(), "digits": len(re.sub("[^0-9]", "", m[0])),
-        "separators": sum(not c.isalnum() for c in m[0]),
-        "valid": int(is_valid(text, kind, m)),
-        "largest_part": min(max(parts, default=0), 1 << 30),
-        "letter_before": int(before[-1:].isalpha()), "letter_after": int(after[:1].isalpha()),
-        "digit_near": int(any(c in "0123456789" for c in before + after)),
-        "opens_line": int(not before or before[-1] == "\n"),
+        "kind": kind, "digits": sum(sizes), "groups": len(parts),
+        "first_size": sizes[0], "second_size": sizes[min(1, len(sizes) - 1)], "last_size": sizes[-1],
+        "year_or_isbn": int(bool(parts) and re.fullmatch("19..|20..|97[89]", parts[0]) is not None),
+        "separators": len(separators), "separator_kinds": len(set(separators)),
+        "known_ending": int(re.findall("[A-Za-z0-9-]*", m[0].rstrip(")]"))[-2].lower() in ENDINGS),
+        "letters_only": int(re.match("[A-Za-z]+[^A-Za-z0-9._%+-]", m[0]) is not None),
+        "digits_beside": max(map(len, beside), default=0),
+        "words_for": len(words & WORDS_FOR[kind]), "words_against": len(words & WORDS_AGAINST),
     }
 
 
@@ -124,36 +140,84 @@ def loose_forms(kind: int, span: str) -> list[tuple[str, str, str]]:
     if kind == 1:
         return [("", span.replace(".", dot), "") for dot in (" . ", ". ")]
     if kind == 2:
-        return [("27 ", span, ""), ("", span, " 305")]
+        return [("27 ", span, ""), ("", span, " 305"), (f"{span} ", span, "")]
     national = re.sub(r"^\+[0-9]{1,3}[\x20.-]", "", span)
     return [("", form, "") for form in (span[1:], national, *(sep.join(re.findall("[0-9]+", national)) for sep in "-. "))]
 
 
+def lookalikes(kind: int, span: str) -> list[tuple[str, str, str]]:
+    """What is written like this kind of data and is none, with the letters and digits of confirmed data."""
+    d = re.sub("[^0-9]", "", span).ljust(12, "7")
+    if kind == 0:
+        name, place = re.findall("[A-Za-z]+", f"{span} we")[:2]
+        return [(f"{verb} ", f"{name} @ {place}.{word}", " then") for verb, word in (("meet", "today"), ("and", "now"), ("we", "then"), ("see", "we"))]
+    if kind == 1:
+        steps = [str(int(c) % 9 + 1) for c in d[:4]]
+        return [(word, dot.join(steps), " of it") for word in ("steps ", "the ") for dot in (". ", " . ")]
+    if kind == 2:
+        return [(f"{word} ", span, " 12 sent") for word in ("order", "part", "tracking")]
+    amount, scores = f"{1 + int(d[0])} {d[1:4]} {d[4:7]}", f"{d[:3]} {d[3:6]} {d[6:9]}"
+    amount = amount if amount[1] != " " else f"1{amount}"
+    return [
+        ("was ", amount, " euros"), ("some ", amount, " of them"), ("some ", amount.replace(" ", "."), " of them"),
+        ("scores ", scores, " and more"), ("had ", scores, f" and {scores[::-1]}"), ("had ", scores, f" {d[2:5]}"),
+        ("on ", f"20{d[:2]}-{1 + int(d[2]) % 9:02}{10 + int(d[3])}-{10 + int(d[4])}{d[5:7]}", " it was"),
+        ("ISBN ", f"978-{d[:4]}-{d[4:8]}", f" {d[8]}"), ("the ", f"97{8 + int(d[0]) % 2}-{d[:4]}-{d[4:8]}", f"-{d[8]} is"),
+    ]
+
+
 def candidates(text: str, sure: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Loose matches with their features.
+    """Loose matches that their kind's format allows, with their features.
 
-    `label` is 1 for those that a fixed pattern of their kind also found, 0 for
-    those that cannot be of their kind, and null for those that are to be judged.
-    Each confirmed match comes again, with label 1, in the forms that the fixed
-    patterns miss.
+    `label` is null for those that are to be judged. Each match that a fixed
+    pattern found too stands for what the trees learn from: the forms that the
+    fixed patterns miss, with label 1, and lookalikes with label 0. So do parts of
+    other kinds of data that could be phone numbers, with label 0.
     """
     known = {(kind, end) for _, kind, end in sure}
     for kind, form in enumerate(LOOSE):
         if not HINTS[kind].search(text):
             continue
         for m in form.finditer(text):
-            found = described(text, kind, m)
+            if not is_valid(text, kind, m):
+                continue
             over = {k for a, k, b in sure if a < m.end() and m.start() < b}
-            confirmed = (kind, m.end()) in known
-            refuted = not found["valid"] or kind == 3 and bool(over - {3})
-            place = {"start": m.start(), "end": m.end(), "inside": bool(over)}
-            yield found | place | {"label": 1 if confirmed else 0 if refuted else None}
-            for before, data, after in loose_forms(kind, m[0]) if confirmed else ():
-                before = text[max(0, m.start() - NEAR) : m.start()] + before
-                line = before + data + after + text[m.end() : m.end() + NEAR]
-                again = form.match(line, len(before))
-                if again and again[0] == data:
-                    yield described(line, kind, again) | place | {"label": 1}
+            place = {"start": m.start(), "end": m.end()}
+            if (kind, m.end()) in known:
+                around = text[max(0, m.start() - BEFORE) : m.start()], text[m.end() : m.end() + AFTER]
+                lines = [(1, around[0] + before, data, after + around[1]) for before, data, after in loose_forms(kind, m[0])]
+                lines += [(0, *line) for line in lookalikes(kind, m[0])]
+                for label, before, data, after in lines:
+                    line = before + data + after
+                    again = form.match(line, len(before))
+                    if again and again[0] == data and is_valid(line, kind, again):
+                        yield described(line, kind, again) | place | {"label": label}
+            elif not over:
+                yield described(text, kind, m) | place | {"label": None}
+            elif kind == 3 and 3 not in over:
+                yield described(text, kind, m) | place | {"label": 0}
+
+
+def invented(seed: int, lines: int = 150) -> Iterator[dict]:
+    """Labelled candidates from invented data of each kind, so that there is always something to learn from."""
+    rng = random.Random(seed)
+
+    def some(pattern: str) -> str:
+        return re.sub("#", lambda _: str(rng.randrange(10)), pattern)
+
+    for _ in range(lines):
+        card = some("4###############")[:15]
+        card += next(d for d in "0123456789" if luhn(card + d))
+        name = rng.choice(("ann", "j.doe", "info", "lee")) + some(rng.choice(("", "#", "##")))
+        data = (
+            f"{name}@{rng.choice(('example', 'mail.example', 'my-site'))}.{rng.choice(sorted(ENDINGS))}",
+            ".".join(str(rng.randrange(256)) for _ in range(4)),
+            rng.choice((card, " ".join(re.findall("....", card)))),
+            some(rng.choice(("+1 (###) 555-####", "+1 ###-555-####", "+44 20 7946 ####", "+34 6## ### ###"))),
+        )
+        for kind, span in enumerate(data):
+            line = f"{rng.choice(('', 'the', *sorted(WORDS_FOR[kind])))} {span} {rng.choice(('', 'today', 'and'))}"
+            yield from (c for c in candidates(line, sure_spans(line)) if c["label"] is not None and c["kind"] == kind)
 
 
 def joined(spans: list[tuple[int, int, int]]) -> str:
@@ -163,26 +227,30 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
 def accepted(found: DataFrame, max_fitted: int, min_precision: float) -> DataFrame:
     """The candidates to be judged whose calibrated score passes.
 
-    Trees learn, from format and context, to tell confirmed candidates and their
-    looser forms from those that cannot be of their kind. Each kind and label has
-    the same room among the fitted rows, so a common kind leaves the others theirs.
-    All labelled candidates together set each kind's threshold: the lowest score,
-    of those that speak for the candidate, from which on at least `min_precision`
-    of the candidates are confirmed ones.
+    Trees learn, from format and context, to tell the looser forms of confirmed
+    data from lookalikes. Each kind and label has the same room among the fitted
+    rows, so a common kind leaves the others theirs. They come from half of the
+    texts. All labelled candidates of the other half set each kind's threshold:
+    the lowest score, of those that speak for the candidate, from which on at
+    least `min_precision` of the candidates are personal data.
     """
-    judged = found.where("label is null and not inside")
+    judged = found.where("label is null")
     if judged.isEmpty():
         return judged
-    always = [{"text_key": 0} | c for c in candidates(EXAMPLES, sure_spans(EXAMPLES))]
-    examples = found.sparkSession.createDataFrame([tuple(c[name] for name in found.columns) for c in always], found.schema)
-    known = found.where("label is not null")
+
+    def examples(seed: int) -> DataFrame:
+        rows = [tuple({"text_key": 0, **c}[name] for name in found.columns) for c in invented(seed)]
+        return found.sparkSession.createDataFrame(rows, found.schema)
+
+    known = found.where("label is not null").withColumn("fitted", F.pmod(F.xxhash64("text_key"), F.lit(2)) == 0)
+    to_fit, held_out = known.where("fitted").drop("fitted"), known.where("not fitted").drop("fitted")
     room = max_fitted / (2 * len(KINDS))
     place = F.pmod(F.xxhash64("text_key", "start", "kind"), F.lit(1 << 30)) / (1 << 30)
     drawn = F.lit(False)
-    for r in known.groupBy("kind", "label").agg(F.count("*").alias("rows")).collect():  # eight rows at most
+    for r in to_fit.groupBy("kind", "label").agg(F.count("*").alias("rows")).collect():  # eight rows at most
         drawn |= (F.col("kind") == r.kind) & (F.col("label") == r.label) & (place < room / r.rows)
-    fit = stored(known.where(drawn).unionByName(examples), "pii-sample").coalesce(1).sortWithinPartitions("text_key", "start", *FEATURES)
-    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=10, maxDepth=4, seed=1, cacheNodeIds=False)
+    fit = stored(to_fit.where(drawn).unionByName(examples(1)), "pii-sample").coalesce(1).sortWithinPartitions("text_key", "start", *FEATURES)
+    trees = GBTClassifier(labelCol="label", featuresCol="features", maxIter=15, maxDepth=5, seed=1, cacheNodeIds=False)
     model = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]).fit(fit)
 
     def scored(rows: DataFrame) -> DataFrame:
@@ -190,7 +258,7 @@ def accepted(found: DataFrame, max_fitted: int, min_precision: float) -> DataFra
         score = F.floor(vector_to_array("probability")[1] * 1000)
         return model.transform(rows).withColumn("score", score).where("score >= 500")
 
-    counts = scored(known.unionByName(examples)).groupBy("kind", "score").agg(F.count("*").alias("rows"), F.sum("label").alias("confirmed"))
+    counts = scored(held_out.unionByName(examples(2))).groupBy("kind", "score").agg(F.count("*").alias("rows"), F.sum("label").alias("confirmed"))
     down = Window.partitionBy("kind").orderBy(F.desc("score"))  # over 501 scores at most
     thresholds = (
         counts.withColumn("precision", F.sum("confirmed").over(down) / F.sum("rows").over(down))
@@ -220,7 +288,7 @@ def find_private_data(
     A null text is empty. Repeated rows are repeated in the result. No rows give
     no rows.
     """
-    found_kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "end", "label", *FEATURES)] + [("inside", pa.bool_())]))
+    found_kind = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "end", "label", *FEATURES)]))
     sure_kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,7 +314,7 @@ def find_private_data(
         rows.mapInArrow(
             of,
             f"id {rows.schema['id'].dataType.simpleString()}, {counts}, base_sha256 string, "
-            f"sure array<struct<start: bigint, kind: bigint, end: bigint>>, text_key long, found array<struct<{fields}, inside: boolean>>",
+            f"sure array<struct<start: bigint, kind: bigint, end: bigint>>, text_key long, found array<struct<{fields}>>",
         ),
         "private-data",
     )

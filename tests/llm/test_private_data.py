@@ -115,3 +115,35 @@ def test_a_rare_kind_keeps_its_spans_beside_a_common_one(spark, monkeypatch):
     fitted = written["pii-sample"].where("text_key != 0")  # without the built-in examples
     assert {r.kind for r in fitted.select("kind").distinct().collect()} >= {1, 2}
     assert fitted.count() < 400
+
+
+def test_ordinary_numbers_and_words_get_no_span(spark):
+    rng = random.Random(11)  # everything below is made up for the test
+    real = [f"call +1 (555) 555-{rng.randrange(1000, 9999)} or write to n{k}@example.com please" for k in range(400)]
+    ordinary = [
+        "The budget was 12 345 678 euros", "on 2024-1030-2231 we met", "scores 120 340 560 and 220 330 440",
+        "ISBN 978-0306-4061 5", "meet me @ noon.today ok", "about 83 120 000 people live there", "lunch @ joes.place then",
+        "results 210 330 120 for the team", "do steps 1. 2. 3. 4 again",
+    ]
+    loose = [("ring ", "555-301-4477", "phone"), ("fax ", "(555) 301 4477", "phone"), ("write to ", "ann7 (at) example (dot) org", "email"),
+             ("server ", "192 . 0 . 2 . 44", "ip"), ("mail ", "bob12 @ example.com", "email"), ("paid 12 ", card(rng), "card")]
+    texts = real + ordinary + [f"{before}{data} today" for before, data, _ in loose]
+    got = {r.doc_id: r.spans for r in find_private_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert {text: got[len(real) + i] for i, text in enumerate(ordinary) if got[len(real) + i]} == {}
+    first = len(real) + len(ordinary)
+    assert [got[first + i] for i in range(len(loose))] == [f"{kind}:{len(a)}:{len(a) + len(data)}" for a, data, kind in loose]
+
+
+def test_precision_and_recall_on_texts_that_were_not_fitted(spark):
+    rng = random.Random(21)  # everything below is made up for the test
+    cases = []
+    for k in range(150):
+        n = lambda digits: str(rng.randrange(10 ** (digits - 1), 10**digits))
+        cases += [(f"you can reach us under {n(3)} {n(3)} {n(4)} on weekdays", True), (f"office ({n(3)}) {n(3)}-{n(4)} is open", True),
+                  (f"questions go to team{k} [at] example [dot] net in may", True), (f"they sold {n(2)} {n(3)} {n(3)} tons of wheat", False),
+                  (f"we counted {n(3)} {n(3)} {n(3)} in three rounds", False), (f"sit down @ {rng.choice(('home', 'work'))}.then rest", False)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r.doc_id for r in find_private_data(docs).where("spans != ''").collect()}
+    real = {i for i, (_, personal) in enumerate(cases) if personal}
+    assert len(found & real) >= 0.9 * len(found)
+    assert len(found & real) >= 0.8 * len(real)
