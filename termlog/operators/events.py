@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from termlog.functions.keys import decode_qualifier, decode_row_key, decode_utf8
 from termlog.functions.logtypes import ARCHIVED_TYPES, LogType
 from termlog.functions.times import local_year_and_day
-from termlog.sources.cells import latest_log_cells
+from termlog.sources.cells import latest_log_cells, log_cells, newest_versions
 
 ENVIRONMENT = "production"
 
@@ -134,16 +134,13 @@ def flatten(
         F.inline(F.array(F.struct(parsed.alias("j")))),
     )
     d = d.where(LogType.is_wellformed(F.col("j")))
+    return d.select(*key_columns(environment), *log_type.leaves(F.col("j")), *(extra or []))
+
+
+def key_columns(environment: str = ENVIRONMENT) -> list:
+    """What a flattened event has besides its payload's columns, from decoded `k` and `q`."""
     prefix = F.concat_ws("-", F.col("k.pool"), F.col("k.source"))
-    return d.select(
-        "rowkey",
-        *envelope_columns(environment),
-        prefix.alias("prefix"),
-        F.col("k.host").alias("host"),
-        "cell_ts",
-        *log_type.leaves(F.col("j")),
-        *(extra or []),
-    )
+    return ["rowkey", *envelope_columns(environment), prefix.alias("prefix"), F.col("k.host").alias("host"), "cell_ts"]
 
 
 def salts_0_to_9(df: DataFrame) -> DataFrame:
@@ -154,6 +151,19 @@ def salts_0_to_9(df: DataFrame) -> DataFrame:
 
 def flattened_log(cells: DataFrame, log_type: LogType, qualifier: str) -> DataFrame:
     """Flattened events of one qualifier over the whole table: salts 0-9, the log
-    family, newest versions, valid keys and well-formed payloads."""
-    events = log_events(cells.where(F.col("qualifier") == qualifier))
-    return flatten(salts_0_to_9(events), log_type, qualifier=qualifier)
+    family, newest versions, valid keys and well-formed payloads.
+
+    Every version is parsed where it is read. The shuffle that finds the newest one
+    then carries only the declared columns that a report uses, never payloads.
+    """
+    versions = salts_0_to_9(log_cells(cells).where(F.col("qualifier") == qualifier))
+    payload = F.when(F.length("value") > 0, decode_utf8("value"))
+    parsed = versions.select(
+        "rowkey", "qualifier", "cell_ts", F.inline(F.array(F.struct(log_type.parse(payload).alias("j"))))
+    )
+    read = parsed.select(
+        "rowkey", "qualifier", "cell_ts", LogType.is_wellformed(F.col("j")).alias("_usable"), *log_type.leaves(F.col("j"))
+    )
+    newest = newest_versions(read, keys=("rowkey", "qualifier"), values=("_usable", *log_type.output_columns))
+    d = decode_events(newest).where(F.col("k.valid") & F.col("q.valid") & F.col("_usable"))
+    return d.select(*key_columns(), *log_type.output_columns)

@@ -107,10 +107,10 @@ def top_paths_daily(http: DataFrame, k: int = 10) -> DataFrame:
     return top.select("day", "rank", "path", "requests")
 
 
-def session_requests(http: DataFrame) -> DataFrame:
-    """Requests with a non-empty session cookie, with their visit start."""
+def session_requests(http: DataFrame, columns: tuple[str, ...] = ("path",)) -> DataFrame:
+    """Requests with a non-empty session cookie: their time, `columns` and visit start."""
     r = http.where(F.col("jsessionid").isNotNull() & (F.col("jsessionid") != "")).select(
-        "rowkey", "jsessionid", "h_timestamp", "path", "status", "user-agent", "rememberme", "host"
+        "rowkey", "jsessionid", "h_timestamp", *columns
     )
     return assign_sessions(r, "jsessionid", "h_timestamp", "rowkey", VISIT_GAP_MS, out="start_ms")
 

@@ -147,8 +147,8 @@ def cell_time_range(cells: DataFrame, lo: int | None, hi: int | None) -> DataFra
     return cells.where(cond)
 
 
-def newest_versions(cells: DataFrame, keys=("rowkey", "family", "qualifier")) -> DataFrame:
-    """One row per cell: the version with the greatest cell_ts and its value.
+def newest_versions(cells: DataFrame, keys=("rowkey", "family", "qualifier"), values=("value",)) -> DataFrame:
+    """One row per cell: the version with the greatest cell_ts and its `values`.
 
     Repeated rows are copies, so they collapse. A cell has few versions (about
     1.08 per event), so a map-side partial aggregate would sort every cell to
@@ -157,7 +157,7 @@ def newest_versions(cells: DataFrame, keys=("rowkey", "family", "qualifier")) ->
     """
     return cells.repartition(*keys).groupBy(*keys).agg(
         F.max("cell_ts").alias("cell_ts"),
-        F.max_by("value", "cell_ts").alias("value"),
+        *[F.max_by(value, "cell_ts").alias(value) for value in values],
     )
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from termlog.queries import archive as A
+from termlog.queries import http as H
 from termlog.queries import terms as T
 
 
@@ -43,3 +44,16 @@ def test_dictionary_plan_has_no_python_and_reuses_the_count_shuffle(spark, table
     assert not any(n in p for n in PYTHON_NODES)
     assert "ReusedExchange" in p
     assert "ReadSchema: struct<source_path:string,term:string>" in p
+
+
+def test_log_reports_shuffle_only_the_columns_they_use(spark, tables):
+    p = plan(H.http_daily_status(spark, tables))
+    newest = p[p.index("REPARTITION_BY_COL") :]
+    shuffled = newest.splitlines()[1]
+    assert "status#" in shuffled and "path#" not in shuffled and "value#" not in shuffled
+    assert p.count("from_json") == newest.count("from_json") == 1
+
+
+def test_sessions_read_the_events_once(spark, tables):
+    p = plan(H.http_sessions(spark, tables))  # the visits' rows are stored before they are joined with their buckets
+    assert "from_json" not in p and "event_cells" not in p
