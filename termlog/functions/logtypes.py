@@ -4,8 +4,10 @@ A `LogType` yields the explicit `from_json` schema of its payload and the
 projection that flattens it, so a new type is declared, not coded. Parsing is
 strict JSON (double-quoted strings, no NaN); a payload that does not start
 with one JSON object, or whose declared parents are not objects, is malformed.
-Leaves are read as text: a string gives its decoded text, a number its JSON
-text, an object or array its compact JSON, a missing member or null gives null.
+Leaves are read as text: a string gives its decoded text, an integer its digits,
+a number with a fraction or exponent the text of its double-precision value
+(1.50 gives '1.5', 1e3 '1000.0'), an object or array its compact JSON, a missing
+member or null gives null.
 Member names are case-sensitive.
 """
 

@@ -7,18 +7,26 @@ from pyspark.sql import functions as F
 
 from termlog.functions.logtypes import HTTP_ACCESS, LogType
 from termlog.operators import http as H
+from termlog.operators import searches
+from termlog.operators import visitors as V
 from termlog.operators.events import flattened_log
-from termlog.operators.graph import connected_components, pagerank
+from termlog.operators.graph import pagerank
+from termlog.operators.requests import typed_requests, write_requests
 from termlog.operators.syslog import error_context
 from termlog.queries.cells import cells
 from termlog.queries.common import scratch_dir
-from termlog.queries.logs import syslog_events
+from termlog.queries.logs import api_events, syslog_events
+from termlog.queries.terms import variant_counts
+from termlog.session import cut_lineage
 
 HTTP_QUALIFIER = "p-http_access-json-1"
 
 # The HTTP type plus the payload's own timestamp member.
 HTTP_WITH_PAYLOAD_TIME = LogType("http_access", HTTP_ACCESS.columns + (("payload_timestamp", ("timestamp",)),))
 
+# The HTTP type plus the request's method.
+HTTP_WITH_METHOD = LogType("http_access", HTTP_ACCESS.columns + (("method", ("request", "method")),))
+
 
 def http_events(spark: SparkSession, tables_dir: str, log_type: LogType = HTTP_ACCESS) -> DataFrame:
     return flattened_log(cells(spark, tables_dir), log_type, HTTP_QUALIFIER)
@@ -100,30 +108,31 @@ def path_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def visitor_stitching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session cookies joined into visitors through shared remember-me tokens."""
-    http = http_events(spark, tables_dir)
-    cookie = H.non_empty("jsessionid")
-    token = H.non_empty("rememberme")
-    pairs = http.select(cookie.alias("c"), token.alias("t")).where(F.col("c").isNotNull()).distinct()
-    # Cookies and tokens are separate name spaces; 'c:' sorts before 't:', so a
-    # component's smallest node is its smallest cookie.
-    edges = pairs.select(
-        F.concat(F.lit("c:"), "c").alias("src"),
-        F.when(F.col("t").isNotNull(), F.concat(F.lit("t:"), "t"))
-        .otherwise(F.concat(F.lit("c:"), "c"))
-        .alias("dst"),
-    )
-    comp = connected_components(edges, "src", "dst").where(F.col("node").startswith("c:"))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cookies"))
-    return comp.join(sizes, "component").select(
-        F.substring("node", 3, 1 << 30).alias("jsessionid"),
-        F.substring("component", 3, 1 << 30).alias("visitor"),
-        "cookies",
-    )
+    return V.stitched_visitors(http_events(spark, tables_dir))
 
 
 def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly cohorts of visitors and how many of each come back in later weeks."""
-    return H.visitor_retention(http_events(spark, tables_dir), visitor_stitching(spark, tables_dir))
+    http = cut_lineage(http_events(spark, tables_dir).select("jsessionid", "rememberme", "h_timestamp"))
+    return H.visitor_retention(http, V.stitched_visitors(http))
+
+
+def similar_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each job advert, the ten others that most share its visitors."""
+    http = cut_lineage(http_events(spark, tables_dir).select("jsessionid", "rememberme", "path").distinct())
+    return V.similar_items(V.advert_views(http, V.stitched_visitors(http))).withColumnRenamed("item", "path")
+
+
+def search_findability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What members' searches find among profile entries, with and without the dictionary."""
+    return searches.search_findability(http_events(spark, tables_dir), variant_counts(spark, tables_dir))
+
+
+def typed_request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All HTTP and API requests, written as one typed table with unfit values beside it."""
+    requests = typed_requests(http_events(spark, tables_dir, HTTP_WITH_METHOD), api_events(spark, tables_dir))
+    path = scratch_dir(spark, "request-log")
+    return write_requests(requests, f"{path}/requests", f"{path}/unfit").drop("unfit_texts")
 
 
 def http_status_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
