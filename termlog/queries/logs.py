@@ -32,7 +32,7 @@ def syslog_error_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def syslog_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Message templates with variable parts masked, and their counts."""
+    """Message templates, learned from the messages, and their counts."""
     return S.message_templates(syslog_events(spark, tables_dir))
 
 
