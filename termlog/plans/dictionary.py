@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from termlog.operators.index import bulk_lines, index_mapping
+from termlog.operators.index import bulk_lines, index_mapping, upsert
 from termlog.operators.terms import term_dictionary, term_dictionary_first_to_top, variant_counts
 from termlog.sinks.files import write_ndjson_pairs, write_text_file
+from termlog.sinks.versions import read_table, replace_table
 from termlog.sources.terms import read_tagged
 
 
@@ -40,3 +41,14 @@ def build_term_index(spark: SparkSession, paths, output: str, rule: str = "most_
     write_ndjson_pairs(lines, output)
     write_text_file(spark, f"{output.rstrip('/')}/_mapping.json", json.dumps(index_mapping(), indent=2))
     return spark.read.text(output).count() // 2
+
+
+def merge_into_index(dictionary: DataFrame, index_root: str, run_time) -> DataFrame:
+    """Merge a fresh dictionary into the index table at `index_root`; returns the new index.
+
+    The merged documents take the old ones' place at once. A run that stops before
+    leaves the old index; running it again gives the same documents.
+    """
+    spark = dictionary.sparkSession
+    replace_table(upsert(read_table(spark, index_root), dictionary, run_time), index_root)
+    return read_table(spark, index_root)

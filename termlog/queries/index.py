@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from termlog.operators import index as I
+from termlog.plans.dictionary import merge_into_index
 from termlog.queries.common import scratch_dir, table
 from termlog.queries.sqlparts import COUNTS, PREFERRED, TAGGED, norm
 from termlog.queries.terms import search_bulk_lines, term_dictionary
 from termlog.session import cut_lineage
 from termlog.sinks.files import read_bulk_records, write_ndjson_pairs
+from termlog.sinks.versions import replace_table
 
 # Run time of the example merge.
 EXAMPLE_RUN_TIME = dt.datetime(2026, 12, 2, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -22,8 +24,10 @@ def index_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def term_index_upsert(spark: SparkSession, tables_dir: str, run_time=EXAMPLE_RUN_TIME) -> DataFrame:
-    """The search index after merging the fresh dictionary."""
-    return I.upsert(index_docs(spark, tables_dir), term_dictionary(spark, tables_dir), run_time)
+    """The search index after the fresh dictionary was merged into a copy of it, in place."""
+    root = scratch_dir(spark, "search-index")
+    replace_table(index_docs(spark, tables_dir), root)
+    return merge_into_index(term_dictionary(spark, tables_dir), root, run_time)
 
 
 def preferred_spelling_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

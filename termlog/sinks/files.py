@@ -149,11 +149,15 @@ def _carry_out(spark: SparkSession, root: str, run: str) -> None:
     _rename(fs, pending, path(top, f"_run-{run}.json"))
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders right in `folder`; none if it doesn't exist."""
+    fs, top, _ = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(top)] if fs.exists(top) else []
+
+
 def finish_stopped_runs(spark: SparkSession, root: str) -> int:
     """Finish the runs on `root` that stopped after all their lines were staged."""
-    fs, top, _ = _fs(spark, root)
-    names = [st.getPath().getName() for st in fs.listStatus(top)] if fs.exists(top) else []
-    stopped = [name[len("_pending-") : -len(".json")] for name in names if name.startswith("_pending-")]
+    stopped = [name[len("_pending-") : -len(".json")] for name in names_in(spark, root) if name.startswith("_pending-")]
     for run in stopped:
         _carry_out(spark, root, run)
     return len(stopped)
