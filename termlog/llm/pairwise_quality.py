@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from operator import add
 
@@ -23,6 +23,8 @@ STOPS = b".,;:?"
 CAPITALS = bytes(range(65, 91))
 DIGITS = b"0123456789"
 OTHER_ASCII = bytes(b for b in range(33, 127) if not (chr(b).isalnum() or b in SYMBOLS + STOPS + b"!"))
+#: Quantiles are exact up to this many rows, and within one part in as many of the rows beyond.
+QUANTILE_ACCURACY = 100_000
 ENDS = tuple(bytes([b]) for b in SYMBOLS + b"!")
 
 
@@ -68,24 +70,53 @@ def feature_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(of, f"id {kind}, " + ", ".join(f"{f} double" for f in FEATURES))
 
 
-def fit_preferences(good: np.ndarray, bad: np.ndarray, pairs: int, penalty: float = 1e-3) -> np.ndarray:
-    """Weights w that make w.x higher for the better document of a pair.
+def fit_preferences(rows: DataFrame, penalty: float = 1e-3) -> list[float] | None:
+    """One factor per feature that makes the weighted sum higher for good documents than for bad ones.
 
-    Newton steps on the mean logistic loss of w.(x_good - x_bad) over `pairs`
-    random pairs, with an L2 penalty.
+    `rows` has a label (1 good, 0 bad) and the features. Newton steps on the mean
+    logistic loss of the score gap over all pairs of a good and a bad row, with an
+    L2 penalty on standardised features. Spark adds up the rows of each label and
+    narrow band of scores; pairs of bands, at their mean scores, then stand for all
+    pairs of rows. None without rows of both labels.
     """
-    rng = np.random.default_rng(0)
-    gap = good[rng.integers(len(good), size=pairs)] - bad[rng.integers(len(bad), size=pairs)]
-    w = np.zeros(gap.shape[1])
+    size = len(FEATURES)
+    whole = rows.agg(
+        F.count_distinct("label"), *[F.avg(f) for f in FEATURES], *[F.stddev_pop(f) for f in FEATURES]
+    ).first()
+    if whole[0] < 2:
+        return None
+    mean, spread = np.array(whole[1 : size + 1]), np.array(whole[size + 1 :])
+    spread[spread == 0] = 1
+    scaled = rows.select("label", *[((F.col(f) - float(m)) / float(s)).alias(f) for f, m, s in zip(FEATURES, mean, spread)])
+    above = np.triu_indices(size)
+    products = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])) for i, j in zip(*above)]
+    w = np.zeros(size)
     for _ in range(30):
-        lost = 1 / (1 + np.exp(np.clip(gap @ w, -30, 30)))
-        slope = penalty * w - gap.T @ lost / pairs
-        curve = penalty * np.eye(len(w)) + (gap * (lost * (1 - lost))[:, None]).T @ gap / pairs
-        step = np.linalg.solve(curve, slope)
+        # bands are a sixteenth wide near zero and widen with the score, so far outliers add few
+        band = F.round(F.asinh(weighted_sum(w)) * 16)
+        sums = scaled.groupBy("label", band.alias("band")).agg(F.count("*"), *map(F.sum, FEATURES), *products).toPandas()
+        (n1, x1, xx1), (n0, x0, xx0) = (
+            (part[:, 2], part[:, 3 : size + 3], part[:, size + 3 :])
+            for part in (sums[sums["label"] == label].to_numpy(float) for label in (1, 0))
+        )
+        pairs = n1.sum() * n0.sum()
+        gap = (x1 @ w / n1)[:, None] - x0 @ w / n0
+        lost = 1 / (1 + np.exp(np.clip(gap, -30, 30)))
+        slope = penalty * w - (lost @ n0 @ x1 - n1 @ lost @ x0) / pairs
+        bend = lost * (1 - lost)
+        curve = np.zeros((size, size))
+        curve[above] = bend @ n0 @ xx1 + n1 @ bend @ xx0
+        curve += np.triu(curve, 1).T - x1.T @ bend @ x0 - x0.T @ bend.T @ x1
+        step = np.linalg.solve(penalty * np.eye(size) + curve / pairs, slope)
         w -= step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:
             break
-    return w
+    # sums differ in their last digits with the order of the rows; the factors should not
+    return [float(f"{factor:.6g}") for factor in w / spread]
+
+
+def weighted_sum(factors: Iterable[float]) -> Column:
+    return reduce(add, (F.col(f) * float(a) for f, a in zip(FEATURES, factors)))
 
 
 def pairwise_quality(
@@ -94,17 +125,14 @@ def pairwise_quality(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
-    max_labelled: int = 20_000,
-    pairs: int = 100_000,
 ) -> DataFrame:
     """(id, score, predicted): how likely each text is a good one, from 0 to 1.
 
     A linear score of text features is fitted so that documents labelled 1 beat
-    those labelled 0 in random pairs. The model is fitted on at most
-    `max_labelled` labelled rows, picked by a hash of the id; all documents are
-    scored. The threshold lies halfway between two quantiles of the fitted
-    scores, the lowest hundredth of the good and the highest hundredth of the bad
-    ones; the score passes 0.5 there, and `predicted` is 1 from there on.
+    those labelled 0, over all pairs of all labelled documents; all documents are
+    scored. The threshold lies halfway between two quantiles of the labelled
+    documents' scores, the lowest hundredth of the good and the highest hundredth
+    of the bad ones; the score passes 0.5 there, and `predicted` is 1 from there on.
 
     Null and empty texts are scored like others, with all features zero. Labels
     of ids that `docs` lacks, null labels and null ids teach nothing; without
@@ -112,21 +140,17 @@ def pairwise_quality(
     """
     table = stored(feature_table(docs, id_col, text_col), "text-features")
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("label in (0, 1)")
-    sample = (
-        table.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(max_labelled)
-        .select("label", *FEATURES).toPandas()
-    )
-    x, good = sample[list(FEATURES)].to_numpy(float), sample["label"].to_numpy() == 1
-    if good.all() or not good.any():
+    labelled = stored(table.join(known, "id").select("label", *FEATURES), "labelled-features")
+    factors = fit_preferences(labelled)
+    if factors is None:
         score: Column = F.lit(0.5)
     else:
-        spread = x.std(axis=0)
-        spread[spread == 0] = 1
-        x = x / spread
-        w = fit_preferences(x[good], x[~good], pairs)
-        limit = (np.quantile(x[good] @ w, 0.01) + np.quantile(x[~good] @ w, 0.99)) / 2
-        height = reduce(add, (F.col(f) * float(a) for f, a in zip(FEATURES, w / spread)))
-        score = 1 / (1 + F.exp(float(limit) - height))
+        height = weighted_sum(factors)
+        limits = labelled.select(*[
+            F.percentile_approx(F.when(F.col("label") == label, height), share, QUANTILE_ACCURACY)
+            for label, share in ((1, 0.01), (0, 0.99))
+        ]).first()
+        score = 1 / (1 + F.exp(sum(limits) / 2 - height))
     return table.select(F.col("id").alias(id_col), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )

@@ -2,7 +2,10 @@
 
 import random
 
-from termlog.llm.pairwise_quality import FEATURES, features, pairwise_quality
+import numpy as np
+from pyspark.sql import functions as F
+
+from termlog.llm.pairwise_quality import FEATURES, features, fit_preferences, pairwise_quality
 
 
 def made_up_text(rng, good):
@@ -39,3 +42,23 @@ def test_features_by_hand():
     got = dict(zip(FEATURES, features("AB, ab ab $$\n1!")))
     assert got["capitals"] == 2 / 11 and got["symbols"] == 2 / 11 and got["exclamations"] == 1 / 11
     assert got["same_as_before"] == 1 / 5 and got["distinct_words"] == 4 / 5 and got["lone_symbols"] == 1 / 5
+
+
+def test_every_label_teaches(spark):
+    ids = [r.id for r in spark.range(20_040).orderBy(F.xxhash64("id")).collect()]
+    good = set(ids[-40:])
+    docs = spark.createDataFrame([(i, "plain made up words" if i in good else "made! up! words!") for i in ids], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i in good)) for i in ids], "doc_id long, quality int")
+    assert {r.doc_id for r in pairwise_quality(docs, labels).where("predicted = 1").collect()} == good
+
+
+def test_factors_have_the_least_loss_over_all_pairs(spark):
+    rng = np.random.default_rng(1)
+    label = np.arange(300) % 3 > 0
+    x = rng.normal(size=(300, len(FEATURES))) + label[:, None] * np.linspace(-0.5, 0.5, len(FEATURES))
+    rows = [(int(a), *map(float, b)) for a, b in zip(label, x)]
+    spread = x.std(axis=0)
+    w = np.array(fit_preferences(spark.createDataFrame(rows, ["label", *FEATURES]))) * spread
+    gap = ((x[label][:, None] - x[~label][None]) / spread).reshape(-1, len(FEATURES))
+    slope = 1e-3 * w - gap.T @ (1 / (1 + np.exp(gap @ w))) / len(gap)
+    assert np.abs(slope).max() < 1e-3
