@@ -11,7 +11,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termlog.llm.common import covered, same_key_digest, sliding, split_words, stored, window_hashes, word_hashes
+from termlog.llm.common import covered, distinct, same_key_digest, sliding, split_words, stored, window_hashes, word_hashes
 
 
 Hashing = Callable[[np.ndarray, int], np.ndarray]
@@ -37,7 +37,7 @@ def name_rows(ids: pa.Array, found: Iterator[tuple[int, np.ndarray]], at_once: i
 
     for row, some in found:
         rows.append(row)
-        names.append(np.unique(some))
+        names.append(distinct(some))
         held += len(names[-1])
         if held >= at_once:
             yield batch()
@@ -58,13 +58,15 @@ def shared_names(names: DataFrame, later_only: bool) -> DataFrame:
 
 def with_candidates(
     docs: DataFrame, id_col: str, text_col: str, pack: Callable[[str | None], bytes], items: Callable[[bytes], np.ndarray],
-    window: int, length: int, hashing: Hashing = window_hashes,
+    window: int, length: int, hashing: Hashing = window_hashes, store_names: bool = False,
 ) -> DataFrame:
     """(id, packed, names, copy): each text with the names of its windows, by runs of `length` units, that occur again.
 
     `pack` gives a text's content, `items` one hash for each unit of it and `hashing`
     one for each run of units. `copy`
-    marks texts whose whole content a smaller id has.
+    marks texts whose whole content a smaller id has. Names are read twice, to count
+    them and to pick the shared ones: `store_names` searches each text only once, for
+    the disk that all names take.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -79,21 +81,23 @@ def with_candidates(
         for batch in batches:
             yield from name_rows(batch.column(0), names(batch.column(1)))
 
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=3)
-        for batch in batches:
-            content = [pack(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(press.compress, content), pa.binary()), pa.array(map(xxhash.xxh3_128_digest, content), pa.binary())],
-                names=["id", "packed", "same"],
-            )
+    def of_content(name: str, made: Callable[[], Callable[[bytes], bytes]]):
+        def column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            make = made()
+            for batch in batches:
+                values = pa.array((make(pack(text.as_py())) for text in batch.column(1)), pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column(0), values], names=["id", name])
+
+        return rows.mapInArrow(column, f"id {kind}, {name} binary")
 
     names = rows.where("id is not null").mapInArrow(first_names, f"id {kind}, name long")
-    table = rows.mapInArrow(packed, f"id {kind}, packed binary, same binary")
-    known = stored(table.where("id is not null").select("id", "same"), "content-digests")
+    if store_names:
+        names = stored(names, "names")
+    known = stored(of_content("same", lambda: xxhash.xxh3_128_digest).where("id is not null"), "content-digests")
     firsts = known.groupBy("same", same_key_digest("same")).agg(F.min("id").alias("first"))
     copies = known.join(firsts, "same").where("first < id").select("id", F.lit(True).alias("copy")).distinct()
-    table = table.join(shared_names(names, later_only=length == window), "id", "left").drop("same")
+    table = of_content("packed", lambda: zstandard.ZstdCompressor(level=3).compress)
+    table = table.join(shared_names(names, later_only=length == window), "id", "left")
     return stored(table.join(copies, "id", "left"), f"windows-of-{length}")
 
 
